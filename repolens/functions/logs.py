@@ -29,16 +29,22 @@ RULE_LINE_MARKER = "[INFO] rule:"
 MAX_RULE_NUMBER = 2147483647
 
 
+def _matches(line: Column, pattern: str) -> Column:
+    # The literal test is cheap and short-circuits the regex on other lines.
+    hit = line.contains(RULE_LINE_MARKER) & line.rlike(pattern)
+    return F.coalesce(hit, F.lit(False))
+
+
 def is_begin(line: Column) -> Column:
-    return F.coalesce(line.rlike(BEGIN_PATTERN), F.lit(False))
+    return _matches(line, BEGIN_PATTERN)
 
 
 def is_issues(line: Column) -> Column:
-    return F.coalesce(line.rlike(ISSUES_PATTERN), F.lit(False))
+    return _matches(line, ISSUES_PATTERN)
 
 
 def is_done(line: Column) -> Column:
-    return F.coalesce(line.rlike(DONE_PATTERN), F.lit(False))
+    return _matches(line, DONE_PATTERN)
 
 
 def begin_rule_id(line: Column) -> Column:

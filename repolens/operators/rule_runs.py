@@ -55,10 +55,11 @@ def classify_log_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def _rule_lines(logs: DataFrame) -> DataFrame:
-    """Lines that can match a rule pattern, classified, with their chunk."""
+def _rule_lines(logs: DataFrame, all_lines: bool) -> DataFrame:
+    """Classified lines: only those that can match a pattern, or all of them."""
     line = F.col("line")
-    return logs.where(line.contains(L.RULE_LINE_MARKER)).select(
+    candidates = logs if all_lines else logs.where(line.contains(L.RULE_LINE_MARKER))
+    return candidates.select(
         "file_path",
         "file_name",
         "line_no",
@@ -76,15 +77,21 @@ def _parity(x: Column) -> Column:
     return (x % 2) == 1
 
 
-def scan_rule_lines(logs: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def scan_rule_lines(
+    logs: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, all_lines: bool = False
+) -> DataFrame:
     """Run the rule-run machine over every rule line of every log file.
 
-    Returns one row per line containing '[INFO] rule:' with its captures and:
+    Lines without '[INFO] rule:' never change the state, so by default they
+    are dropped at the scan; ``all_lines`` keeps them (and null lines) for
+    callers that report every line read inside a run.
+
+    Returns one row per scanned line with its captures and:
     ``inside_before`` (a run was open before the line), ``opens`` (the line
     opens a run), ``closes`` (it closes one) and ``block_no`` (runs opened so
     far in its file, this one included).
     """
-    rows = _rule_lines(logs).withColumn(
+    rows = _rule_lines(logs, all_lines).withColumn(
         "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     )
     toggle = F.col("b") & F.col("d")

@@ -22,8 +22,12 @@ def classify_log_lines(logs: DataFrame) -> DataFrame:
 
 
 def assign_rule_blocks(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Lines that open a rule run or are read inside one, numbered by run."""
-    return R.assign_rule_blocks(R.scan_rule_lines(logs, chunk_lines))
+    """Lines that open a rule run or are read inside one, numbered by run.
+
+    Every line read inside a run is reported, noise and null lines included,
+    so this scan carries all log lines rather than only rule lines.
+    """
+    return R.assign_rule_blocks(R.scan_rule_lines(logs, chunk_lines, all_lines=True))
 
 
 def rule_runs(

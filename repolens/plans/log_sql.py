@@ -11,17 +11,17 @@ from __future__ import annotations
 # Rule lines of each file in line order, with their pattern flags and captures,
 # then the machine's state after every line: whether a run is open, the run
 # count, the open run's fields, and what the line did.
-SCAN_CTE = r"""
+SCAN_TEMPLATE = r"""
 WITH RECURSIVE l AS (
   SELECT file_path, file_name, line_no, line,
          row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS i,
-         regexp_matches(line, '\[INFO\] rule: \w*, entrypoints: \d*') AS b,
-         regexp_matches(line, '\[INFO\] rule: \w*, issues: \d*') AS s,
-         regexp_matches(line, '\[INFO\] rule:.*done') AS d,
+         coalesce(regexp_matches(line, '\[INFO\] rule: \w*, entrypoints: \d*'), false) AS b,
+         coalesce(regexp_matches(line, '\[INFO\] rule: \w*, issues: \d*'), false) AS s,
+         coalesce(regexp_matches(line, '\[INFO\] rule:.*done'), false) AS d,
          regexp_extract(line, '\[INFO\] rule: (\w*), entrypoints: (\d*)', 1) AS br,
          regexp_extract(line, '\[INFO\] rule: (\w*), entrypoints: (\d*)', 2) AS bn,
          regexp_extract(line, '\[INFO\] rule: (\w*), issues: (\d*)', 2) AS sn
-  FROM analysis_log_lines WHERE contains(line, '[INFO] rule:')
+  FROM analysis_log_lines {where}
 ),
 m(file_path, file_name, i, line_no, line, b, s, d, bn, sn,
   inside, block_no, rule, en, isn, opened_line_no, ib, opens, closes) AS (
@@ -50,6 +50,11 @@ runs AS (
 )
 """
 
+# The scan over rule lines only (other lines never change the state) and
+# over every line, for reports of all lines read inside a run.
+SCAN_CTE = SCAN_TEMPLATE.replace("{where}", "WHERE contains(line, '[INFO] rule:')")
+SCAN_ALL_LINES_CTE = SCAN_TEMPLATE.replace("{where}", "")
+
 # A captured number that cannot be read as a 32-bit count.
 _BAD = "({x} = '' OR length(ltrim({x}, '0')) > 10 OR (length(ltrim({x}, '0')) = 10 AND ltrim({x}, '0') > '2147483647'))"
 
@@ -71,7 +76,7 @@ FROM analysis_log_lines
 
 RULE_LOG_STATS_SQL = SCAN_CTE + "SELECT * FROM runs"
 
-ASSIGN_RULE_BLOCKS_SQL = SCAN_CTE + """
+ASSIGN_RULE_BLOCKS_SQL = SCAN_ALL_LINES_CTE + """
 SELECT file_path, line_no, block_no, opens, closes FROM scan WHERE opens OR ib
 """
 
