@@ -59,7 +59,9 @@ def _rule_lines(logs: DataFrame, all_lines: bool) -> DataFrame:
     """Classified lines: only those that can match a pattern, or all of them."""
     line = F.col("line")
     candidates = logs if all_lines else logs.where(line.contains(L.RULE_LINE_MARKER))
+    extra = ["split_start"] if "split_start" in logs.columns else []
     return candidates.select(
+        *extra,
         "file_path",
         "file_name",
         "line_no",
@@ -86,18 +88,25 @@ def scan_rule_lines(
     are dropped at the scan; ``all_lines`` keeps them (and null lines) for
     callers that report every line read inside a run.
 
+    Lines are ordered by ``line_no`` within a file; a frame read from raw
+    files may add ``split_start`` (the split a line was read in), which then
+    orders first, as returned by :mod:`repolens.sources.text_files`.
+
     Returns one row per scanned line with its captures and:
     ``inside_before`` (a run was open before the line), ``opens`` (the line
     opens a run), ``closes`` (it closes one) and ``block_no`` (runs opened so
     far in its file, this one included).
     """
-    rows = _rule_lines(logs, all_lines).withColumn(
-        "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
+    split = F.col("split_start") if "split_start" in logs.columns else F.lit(0).cast("long")
+    rows = (
+        _rule_lines(logs, all_lines)
+        .withColumn("split", split)
+        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
     )
     toggle = F.col("b") & F.col("d")
     anchor = F.col("b") != F.col("d")
 
-    in_chunk = Window.partitionBy("file_path", "chunk").orderBy("line_no")
+    in_chunk = Window.partitionBy("file_path", "split", "chunk").orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local = rows.withColumn("t", F.sum(toggle.cast("int")).over(running))
@@ -117,13 +126,13 @@ def scan_rule_lines(
     for s0 in (0, 1):
         local = local.withColumn(f"run{s0}", F.sum(F.col(f"opens{s0}").cast("long")).over(running))
 
-    summary = local.groupBy("file_path", "chunk").agg(
+    summary = local.groupBy("file_path", "split", "chunk").agg(
         F.count_if(toggle).cast("long").alias("chunk_toggles"),
         F.max_by(F.col("a"), F.when(anchor, F.col("line_no"))).alias("chunk_anchor"),
         F.count_if(F.col("opens0")).cast("long").alias("chunk_opens0"),
         F.count_if(F.col("opens1")).cast("long").alias("chunk_opens1"),
     )
-    per_file = Window.partitionBy("file_path").orderBy("chunk")
+    per_file = Window.partitionBy("file_path").orderBy("split", "chunk")
     upto = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_chunk = per_file.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn(
@@ -148,9 +157,9 @@ def scan_rule_lines(
             ).over(before_chunk),
             F.lit(0),
         ),
-    ).select("file_path", "chunk", "state_in", "opens_before")
+    ).select("file_path", "split", "chunk", "state_in", "opens_before")
 
-    joined = local.join(carried, ["file_path", "chunk"])
+    joined = local.join(carried, ["file_path", "split", "chunk"])
 
     def pick(name: str) -> Column:
         return F.when(F.col("state_in"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))

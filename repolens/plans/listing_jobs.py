@@ -242,14 +242,18 @@ def language_file_counts(
     Keyed on file_path, so equal base names stay separate. A file whose
     reading stopped at an error is dropped whole: its count would be partial.
     """
+    counts = suffix_counts_per_file(lines, suffix)
+    return counts.join(_read_errors(source_files), "file_path", "left_anti")
+
+
+def suffix_counts_per_file(lines: DataFrame, suffix: str = CSHARP_SUFFIX) -> DataFrame:
+    """Per listing file, its entries ending with ``suffix`` (files with none omitted)."""
     ends = entry_path(F.col("line")).endswith(suffix)
-    counts = (
+    return (
         lines.where(ends)
         .groupBy("file_path", "file_name")
         .agg(F.count(F.lit(1)).alias("file_count"))
-    )
-    return counts.join(_read_errors(source_files), "file_path", "left_anti").select(
-        "file_path", F.col("file_name").alias("repository_id"), "file_count"
+        .select("file_path", F.col("file_name").alias("repository_id"), "file_count")
     )
 
 
