@@ -84,3 +84,57 @@ def rule_log_stats(spark: SparkSession, log_glob: str, table: str, location: str
     rows = GJ.rule_log_stats(TF.read_file_lines(spark, log_glob, tolerant=True))
     sinks.append_rule_rows(spark, rows, table, location)
     return rows
+
+
+def rule_log_stats_quarantined(
+    spark: SparkSession, log_glob: str, table: str, location: str, quarantine_output: str
+) -> DataFrame:
+    """Load the runs of every log file without unreadable numbers.
+
+    Files with a bad consumed number are written to ``quarantine_output`` as
+    lines 'path: bad rows' instead of failing the load; the good files'
+    runs are appended to the rule-run table. Returns the appended rows.
+    """
+    sinks.require_locations(
+        log_source=log_glob, table=table, location=location, quarantine=quarantine_output
+    )
+    logs = TF.read_file_lines(spark, log_glob, tolerant=True)
+    quarantined = GJ.quarantined_log_files(logs)
+    sinks.write_lines(A.format_key_value(quarantined, "file_path", "bad_rows"), quarantine_output)
+    rows = GJ.rule_log_stats_quarantined(logs)
+    sinks.append_rule_rows(spark, rows, table, location)
+    return rows
+
+
+def marker_index(spark: SparkSession, input_glob: str, marker_files: DataFrame, output_prefix: str) -> dict[str, str]:
+    """Repositories per build-system tag of a marker table, one output per tag."""
+    sinks.require_locations(input=input_glob, output=output_prefix)
+    index = LJ.marker_index(TF.read_file_lines(spark, input_glob, tolerant=True), marker_files)
+    return sinks.write_tagged_lines(index, output_prefix)
+
+
+def marker_inverted_index_all(
+    spark: SparkSession, input_glob: str, marker_files: DataFrame, output: str
+) -> str:
+    """One line per marker spelling with its sorted repositories: 'pom.xml: [a, b]'."""
+    sinks.require_locations(input=input_glob, output=output)
+    lines = TF.read_file_lines(spark, input_glob, tolerant=True)
+    index = LJ.marker_inverted_index_all(lines, marker_files)
+    sinks.write_lines(A.format_key_list(index, "entry_path", "repository_ids"), output)
+    return output
+
+
+def upsert_rule_stats(spark: SparkSession, logs: DataFrame, table_root: str) -> DataFrame:
+    """Replace the rule-run rows of every project in ``logs`` with this run's rows.
+
+    The table is a snapshot table (see :mod:`repolens.sources.sinks`): the
+    new contents are written as a complete snapshot and the table switches
+    to it atomically, so readers never see a half-replaced project and
+    repeating the load on the same input gives the same table. Returns the
+    new contents.
+    """
+    sinks.require_locations(table=table_root)
+    current = sinks.read_snapshot_table(spark, table_root, sinks.RULE_TABLE_SCHEMA)
+    updated = GJ.rule_stats_upsert(current, logs, GJ.rule_log_stats(logs))
+    path = sinks.replace_snapshot_table(spark, table_root, updated)
+    return spark.read.schema(sinks.RULE_TABLE_SCHEMA).parquet(path)

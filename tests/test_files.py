@@ -155,3 +155,44 @@ def test_snapshot_table_switches_atomically(spark, scratch):
     assert bag(sinks.read_snapshot_table(spark, root, schema).collect()) == bag(
         [("p", "S1", 1, 0), ("q", "S2", 2, 1)]
     )
+
+
+def test_upsert_replaces_rerun_projects_and_is_repeatable(spark, scratch):
+    root = os.path.join(scratch, "rule_table")
+    earlier = spark.createDataFrame(
+        [("p.log", "OLD", 1, 1), ("p.log", "OLD", 1, 1), ("q.log", "Q", 2, 2), ("gone.log", "G", 3, 3)],
+        sinks.RULE_TABLE_SCHEMA,
+    )
+    sinks.replace_snapshot_table(spark, root, earlier)
+    rows = [
+        ("/x/p.log", "p.log", 1, f"{AT} S1, entrypoints: 5"),
+        ("/x/p.log", "p.log", 2, f"{AT} S1 done"),
+        ("/x/gone.log", "gone.log", 1, "no rule runs here"),
+    ]
+    logs = spark.createDataFrame(rows, "file_path string, file_name string, line_no bigint, line string")
+    expected = bag([("q.log", "Q", 2, 2), ("p.log", "S1", 5, 0)])
+    assert bag(FJ.upsert_rule_stats(spark, logs, root).collect()) == expected
+    assert bag(FJ.upsert_rule_stats(spark, logs, root).collect()) == expected
+
+
+def test_quarantine_job_writes_bad_files_and_loads_good_ones(spark, scratch):
+    logs = os.path.join(scratch, "qlogs")
+    _write(f"{logs}/d/good.log", [f"{AT} S1, entrypoints: 2", f"{AT} S1 done"])
+    _write(f"{logs}/d/bad.log", [f"{AT} S1, entrypoints: ", f"{AT} S1 done"])
+    out = os.path.join(scratch, "quarantine")
+    location = os.path.join(scratch, "warehouse", "q_rule_stats")
+    FJ.rule_log_stats_quarantined(spark, f"{logs}/*/*", "q_rule_stats", location, out)
+    assert bag(spark.table("q_rule_stats").collect()) == bag([("good.log", "S1", 2, 0)])
+    lines = _read_output(spark, out)
+    assert len(lines) == 1 and lines[0].endswith("/d/bad.log: 1")
+
+
+def test_marker_index_job_writes_a_folder_per_tag(spark, listings, scratch):
+    markers = spark.createDataFrame(
+        [("pom.xml", "pom"), ("build.gradle", "gradle"), ("composer.json", "composer")],
+        "marker string, tag string",
+    )
+    out = os.path.join(scratch, "mi", "index")
+    outputs = FJ.marker_index(spark, f"{listings}/*/*", markers, out)
+    assert set(outputs) == {"pom", "gradle", "composer"}
+    assert _read_output(spark, outputs["composer"]) == ["repo 100% b"]
