@@ -35,8 +35,17 @@ def group_values(
 
 
 def count_per_value(df: DataFrame, col: str, alias: str = "file_count") -> DataFrame:
-    """Occurrences of each value of ``col``."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(alias))
+    """Occurrences of each non-null value of ``col``.
+
+    Nulls are grouped and their single group dropped after the aggregation.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(alias))
+    return counts.where(F.col(col).isNotNull())
+
+
+def distinct_non_null(df: DataFrame, cols: Sequence[str], not_null: str) -> DataFrame:
+    """Distinct rows of ``cols``, without those where ``not_null`` is null."""
+    return df.select(*cols).distinct().where(F.col(not_null).isNotNull())
 
 
 def count_matching_per_file(

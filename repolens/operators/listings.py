@@ -8,15 +8,16 @@ for the name-keyed operators; file-keyed operators key on ``file_path``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.markers import (
     equals_ignore_case,
     equals_ignore_case_column,
     fold_key,
+    fold_key_literal,
 )
 from repolens.functions.text import entry_path, extension, last_dot_suffix
 from repolens.operators.joins import broadcast_if_small
@@ -41,20 +42,42 @@ def listing_entries(lines: DataFrame) -> DataFrame:
 
 
 def entry_extensions(entries: DataFrame) -> DataFrame:
-    """Entries that have a file extension, with it in column ``extension``."""
-    return entries.withColumn("extension", extension(F.col("entry_path"))).where(
-        F.col("extension").isNotNull()
-    )
+    """Entries that have a file extension, with it in column ``extension``.
+
+    The extension is generated as a zero-or-one element list, so rows without
+    one disappear without a filter that would recompute the expression.
+    """
+    ext = F.array_compact(F.array(extension(F.col("entry_path"))))
+    return entries.withColumn("extension", F.explode(ext))
 
 
 def line_extensions(lines: DataFrame) -> DataFrame:
-    """The extension of every listing line that has one, with no file identity.
+    """The extension of every listing line, null where there is none.
 
-    A single column ``extension``; this is all a whole-table extension count
-    needs, so the scan reads only ``line``.
+    A single column ``extension``, with no file identity: a whole-table count
+    needs nothing else, so the scan reads only ``line``. Aggregations keep the
+    null group and drop it afterwards, which evaluates the expression once
+    per line (a filter before the aggregation would evaluate it twice).
     """
-    ext = extension(entry_path(F.col("line")))
-    return lines.select(ext.alias("extension")).where(F.col("extension").isNotNull())
+    return lines.select(extension(entry_path(F.col("line"))).alias("extension"))
+
+
+def line_tags(lines: DataFrame, markers: Mapping[str, str]) -> DataFrame:
+    """Repository id and build-system tag of every listing line (tag null if none).
+
+    ``markers`` maps tag -> marker name; names must not be case variants of
+    each other, so a line matches at most one. One projection computes the
+    entry path once per line.
+    """
+    keys = [fold_key_literal(name) for name in markers.values()]
+    if len(set(keys)) != len(keys):
+        raise ValueError("marker names must differ ignoring case")
+    entry = entry_path(F.col("line"))
+    tag = None
+    for name_tag, name in markers.items():
+        hit = equals_ignore_case(entry, name)
+        tag = F.when(hit, F.lit(name_tag)) if tag is None else tag.when(hit, F.lit(name_tag))
+    return lines.select(F.col("file_name").alias("repository_id"), tag.alias("tag"))
 
 
 def tag_by_marker(entries: DataFrame, markers: Mapping[str, str]) -> DataFrame:
@@ -112,6 +135,7 @@ def entry_languages(entries: DataFrame, language_extensions: DataFrame) -> DataF
     the suffix table (small, broadcast after a size check) is joined on that
     tail, and ``endswith`` stays as the join's residual check.
     """
+    require_dot_suffixes(language_extensions)
     suffixes = broadcast_if_small(language_extensions.select("suffix", "language"))
     keyed = entries.withColumn("_suffix_key", last_dot_suffix(F.col("entry_path")))
     return (
@@ -126,8 +150,3 @@ def require_dot_suffixes(language_extensions: DataFrame) -> None:
     bad = language_extensions.where(~F.col("suffix").rlike(r"^\.[^.]+$")).limit(1).collect()
     if bad:
         raise ValueError(f"suffix must be a dot followed by dot-free text: {bad[0]['suffix']!r}")
-
-
-def marker_flags(entries: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Boolean expressions, one per marker name, for the current entry row."""
-    return [equals_ignore_case(F.col("entry_path"), name) for name in names]

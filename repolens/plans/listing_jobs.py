@@ -42,15 +42,19 @@ def _listing_repositories(source_files: DataFrame) -> DataFrame:
 
 
 def build_system_index(lines: DataFrame) -> DataFrame:
-    """Distinct (tag, repository_id): 'pom' for pom.xml, 'gradle' for build.gradle."""
-    tagged = P.tag_by_marker(P.listing_entries(lines), P.MAVEN_GRADLE_MARKERS)
-    return A.distinct_rows(tagged, ["tag", "repository_id"])
+    """Distinct (tag, repository_id): 'pom' for pom.xml, 'gradle' for build.gradle.
+
+    One pass tags every line; distinct pairs are reduced inside each task
+    before the shuffle, so a huge listing sends one row per tag.
+    """
+    tagged = P.line_tags(lines, P.MAVEN_GRADLE_MARKERS)
+    return A.distinct_non_null(tagged, ["tag", "repository_id"], "tag")
 
 
 def composer_repositories(lines: DataFrame) -> DataFrame:
     """Distinct repositories whose listing has a composer.json entry."""
-    hits = P.filter_by_name(P.listing_entries(lines), P.COMPOSER_MARKER)
-    return A.distinct_rows(hits, ["repository_id"])
+    tagged = P.line_tags(lines, {"composer": P.COMPOSER_MARKER})
+    return A.distinct_non_null(tagged, ["tag", "repository_id"], "tag").select("repository_id")
 
 
 def marker_pairs(lines: DataFrame, marker: str = "pom.xml") -> DataFrame:
@@ -100,8 +104,8 @@ def marker_inverted_index_all(lines: DataFrame, marker_files: DataFrame) -> Data
 
 
 def _build_profile_hits(lines: DataFrame) -> DataFrame:
-    tagged = P.tag_by_marker(P.listing_entries(lines), BUILD_PROFILE_MARKERS)
-    return A.distinct_rows(tagged, ["tag", "repository_id"])
+    tagged = P.line_tags(lines, BUILD_PROFILE_MARKERS)
+    return A.distinct_non_null(tagged, ["tag", "repository_id"], "tag")
 
 
 def repository_build_profile(lines: DataFrame, source_files: DataFrame) -> DataFrame:
@@ -209,8 +213,12 @@ def entry_extensions(lines: DataFrame) -> DataFrame:
 
 def extension_counts_per_repository(lines: DataFrame) -> DataFrame:
     """Rows per (repository_id, extension)."""
-    with_ext = P.entry_extensions(P.listing_entries(lines))
-    return with_ext.groupBy("repository_id", "extension").agg(F.count(F.lit(1)).alias("file_count"))
+    with_ext = lines.select(
+        F.col("file_name").alias("repository_id"),
+        extension(entry_path(F.col("line"))).alias("extension"),
+    )
+    counts = with_ext.groupBy("repository_id", "extension").agg(F.count(F.lit(1)).alias("file_count"))
+    return counts.where(F.col("extension").isNotNull())
 
 
 def extension_repository_spread(lines: DataFrame) -> DataFrame:
