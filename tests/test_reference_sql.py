@@ -31,3 +31,41 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 def test_every_reference_has_a_query():
     assert all(hasattr(Q, name) for name in REFERENCE)
+
+
+# Queries that parse rule runs fail on the odd tables, which hold a consumed
+# number above 2147483647; the others must match there too.
+FAILING_ON_BAD_NUMBERS = {
+    "rule_log_stats",
+    "unclosed_rule_blocks",
+    "projects_without_rule_runs",
+    "rule_stats_by_rule",
+    "rule_stats_by_project",
+    "rule_stats_table_append",
+    "rule_stats_upsert",
+    "already_loaded_projects",
+    "rule_issue_changes",
+}
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    import os
+
+    return os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name", sorted(set(REFERENCE) - FAILING_ON_BAD_NUMBERS))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(Q, name)(spark, odd)
+    columns, expected = duckdb_rows(odd, REFERENCE[name])
+    assert df.columns == columns
+    assert bag(df.collect()) == expected
+
+
+@pytest.mark.parametrize("name", sorted(FAILING_ON_BAD_NUMBERS))
+def test_rule_run_queries_fail_on_a_bad_consumed_number(spark, odd, name):
+    from pyspark.errors import SparkRuntimeException
+
+    with pytest.raises(SparkRuntimeException):
+        getattr(Q, name)(spark, odd).collect()
