@@ -397,12 +397,23 @@ def approx_listing_size_quantiles(
 def unreadable_files(
     source_files: DataFrame, listing_lines: DataFrame, log_lines: DataFrame
 ) -> DataFrame:
-    """Files whose reading stopped at an error, with the lines read before it."""
+    """Files whose reading stopped at an error, with the lines read before it.
+
+    Lines are first narrowed to the (few) failed files by a semi-join, which
+    lets Spark filter the line scans at run time, and only then counted.
+    """
     errors = source_files.where(F.col("read_error").isNotNull()).select(
         "file_path", "kind", "codec", "read_error"
     )
-    read = listing_lines.select("file_path", F.lit(LISTING).alias("kind")).unionByName(
-        log_lines.select("file_path", F.lit("log").alias("kind"))
+    failed = errors.select("file_path")
+    read = (
+        listing_lines.select("file_path", F.lit(LISTING).alias("kind"))
+        .join(failed, "file_path", "left_semi")
+        .unionByName(
+            log_lines.select("file_path", F.lit("log").alias("kind")).join(
+                failed, "file_path", "left_semi"
+            )
+        )
     )
     counts = read.groupBy("file_path", "kind").agg(F.count(F.lit(1)).alias("lines_read"))
     return errors.join(counts, ["file_path", "kind"], "left").select(
