@@ -254,6 +254,14 @@ def language_file_counts(
     return counts.join(_read_errors(source_files), "file_path", "left_anti")
 
 
+def matching_counts_per_file(lines: DataFrame, suffix: str = CSHARP_SUFFIX) -> DataFrame:
+    """Per listing file, its entries ending with ``suffix``, zero included."""
+    ends = entry_path(F.col("line")).endswith(suffix)
+    return A.count_matching_per_file(lines, ["file_path", "file_name"], ends).select(
+        "file_path", F.col("file_name").alias("repository_id"), "file_count"
+    )
+
+
 def suffix_counts_per_file(lines: DataFrame, suffix: str = CSHARP_SUFFIX) -> DataFrame:
     """Per listing file, its entries ending with ``suffix`` (files with none omitted)."""
     ends = entry_path(F.col("line")).endswith(suffix)

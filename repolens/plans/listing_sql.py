@@ -215,3 +215,23 @@ MATCH_FILES_SQL = """
 SELECT file_path, file_name, size_bytes FROM source_files
 WHERE regexp_full_match(file_path, '/data/listings/[^/]*/[^/]*')
 """
+
+FILTER_BY_NAME_SQL = ENTRIES_CTE + """
+SELECT file_path, repository_id, line_no, entry_path FROM folded WHERE fold = 'composer.json'
+"""
+
+FILTER_BY_SUFFIX_SQL = ENTRIES_CTE + """
+SELECT file_path, repository_id, line_no, entry_path FROM entries WHERE ends_with(entry_path, '.cs')
+"""
+
+TAG_BY_MARKER_SQL = ENTRIES_CTE + """
+SELECT file_path, repository_id, line_no, entry_path,
+       CASE fold WHEN 'pom.xml' THEN 'pom' ELSE 'gradle' END AS tag
+FROM folded WHERE fold IN ('pom.xml', 'build.gradle')
+"""
+
+COUNT_PER_FILE_SQL = r"""
+SELECT file_path, file_name AS repository_id,
+       count_if(ends_with(regexp_extract(line, '[^ \t\n\x0B\f\r]*$'), '.cs')) AS file_count
+FROM listing_lines GROUP BY file_path, file_name
+"""

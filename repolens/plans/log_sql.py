@@ -165,3 +165,13 @@ RULE_STATS_LOADED_REPEATS_SQL = """
 SELECT projectName, ruleId, entryPointCount, issueCount, count(*) AS copies
 FROM rule_stats_loaded GROUP BY ALL HAVING count(*) >= 2
 """
+
+SUMMARIZE_RULE_BLOCKS_SQL = SCAN_CTE + """
+SELECT file_path, file_name, block_no, ruleId, entryPointCount, issueCount, closed, opened_line_no
+FROM (
+  SELECT file_path, any_value(file_name) AS file_name, block_no,
+         any_value(rule) AS ruleId, TRY_CAST(any_value(en) AS BIGINT) AS entryPointCount,
+         coalesce(TRY_CAST(arg_max(isn, i) AS BIGINT), 0) AS issueCount,
+         bool_or(closes) AS closed, min(opened_line_no) AS opened_line_no
+  FROM scan WHERE opens OR ib GROUP BY file_path, block_no)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repolens.operators import listings as OP
 from repolens.plans import listing_jobs as LJ
 from repolens.plans import log_jobs as GJ
 from repolens.sources.tables import Tables
@@ -244,3 +245,35 @@ def approx_issue_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_rule_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GJ.approx_rule_project_counts(rule_log_stats(spark, tables_dir))
+
+
+# --- single operators over the tables ---------------------------------------------
+
+
+def filter_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing entries whose path is composer.json ignoring case per character."""
+    entries = OP.listing_entries(_t(spark, tables_dir).listing_lines)
+    return OP.filter_by_name(entries, OP.COMPOSER_MARKER)
+
+
+def filter_by_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing entries whose path ends with '.cs', case-sensitively."""
+    entries = OP.listing_entries(_t(spark, tables_dir).listing_lines)
+    return OP.filter_by_suffix(entries, LJ.CSHARP_SUFFIX)
+
+
+def tag_by_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing entries routed to 'pom' or 'gradle', one row per hit."""
+    entries = OP.listing_entries(_t(spark, tables_dir).listing_lines)
+    return OP.tag_by_marker(entries, OP.MAVEN_GRADLE_MARKERS)
+
+
+def count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing file, its '.cs' entries, zero included."""
+    lines = _t(spark, tables_dir).listing_lines
+    return LJ.matching_counts_per_file(lines, LJ.CSHARP_SUFFIX)
+
+
+def summarize_rule_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule run of the logs, closed or still open at the end of its file."""
+    return GJ.rule_runs(_t(spark, tables_dir).analysis_log_lines)

@@ -45,6 +45,7 @@ FAILING_ON_BAD_NUMBERS = {
     "rule_stats_upsert",
     "already_loaded_projects",
     "rule_issue_changes",
+    "summarize_rule_blocks",
 }
 
 
