@@ -7,6 +7,10 @@ both and compares the results as bags of rows.
 
 from __future__ import annotations
 
+# Dotless i, capital I with dot, long s and Kelvin sign: the non-ASCII
+# characters that match an ASCII letter ignoring case (as i, i, s, k).
+FOLD_FROM = "\u0131\u0130\u017f\u212a"
+
 # Listing lines as entries: the last token after ASCII whitespace, per line.
 ENTRIES_CTE = r"""
 WITH entries AS (
@@ -20,9 +24,9 @@ extensions AS (
   FROM entries WHERE strpos(substr(entry_path, 2), '.') > 0
 ),
 folded AS (
-  SELECT *, lower(translate(entry_path, 'ıİſK', 'iisk')) AS fold FROM entries
+  SELECT *, lower(translate(entry_path, '{fold_from}', 'iisk')) AS fold FROM entries
 )
-"""
+""".replace("{fold_from}", FOLD_FROM)
 
 LISTING_ENTRIES_SQL = ENTRIES_CTE + "SELECT file_path, repository_id, line_no, entry_path FROM entries"
 

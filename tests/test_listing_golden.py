@@ -129,17 +129,29 @@ def test_unicode_case_variants_match_markers(spark):
 
 
 def test_marker_table_join_matches_listed_markers(spark):
+    # The Kelvin sign (U+212A) matches 'k' ignoring case.
     lines = listing_frame(
-        spark, {"/m/a": ["Build.Gradle.KTS", "Cargo.TOML"], "/m/b": ["cargo.toml.bak", "GEMFILE"]}
+        spark,
+        {
+            "/m/a": ["Build.Gradle.KTS", "Cargo.TOML"],
+            "/m/b": ["cargo.toml.bak", "GEMFILE"],
+            "/m/c": ["pac\u212aage.json"],
+        },
     )
     markers = spark.createDataFrame(
-        [("build.gradle", "gradle"), ("build.gradle.kts", "gradle"), ("Cargo.toml", "cargo"), ("Gemfile", "bundler")],
+        [
+            ("build.gradle", "gradle"),
+            ("build.gradle.kts", "gradle"),
+            ("Cargo.toml", "cargo"),
+            ("Gemfile", "bundler"),
+            ("package.json", "npm"),
+        ],
         "marker string, tag string",
     )
     got = LJ.marker_index(lines, markers).collect()
-    assert bag(got) == bag([("gradle", "a"), ("cargo", "a"), ("bundler", "b")])
+    assert bag(got) == bag([("gradle", "a"), ("cargo", "a"), ("bundler", "b"), ("npm", "c")])
     counts = LJ.marker_repository_counts(lines, markers).collect()
-    assert bag(counts) == bag([("gradle", 1), ("cargo", 1), ("bundler", 1)])
+    assert bag(counts) == bag([("gradle", 1), ("cargo", 1), ("bundler", 1), ("npm", 1)])
 
 
 def test_glob_translation():
