@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from repolens.functions.text import key_value_line, list_text
 
 
+# Registers of the HLL sketches, as log2: 2^14 registers give about 1%
+# relative error once a sketch leaves its exact small-cardinality mode.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values, as a BIGINT aggregate.
+
+    Uses the mergeable HLL sketch of Spark's DataSketches functions: exact
+    while the number of values is small, about 1% relative error beyond,
+    with bounded memory per group and partial sketches merged across tasks.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact de-duplication on ``cols`` (partial distinct before the shuffle)."""
     return df.select(*cols).distinct()

@@ -16,6 +16,7 @@ from repolens.functions.markers import equals_ignore_case
 from repolens.functions.text import entry_path, extension
 from repolens.operators import aggregates as A
 from repolens.operators import listings as P
+from repolens.operators.aggregates import HLL_LG_K, approx_distinct
 
 LISTING = "listing"
 DEFAULT_MIN_COUNT = 1000
@@ -140,17 +141,16 @@ def repositories_without_build_file(lines: DataFrame, source_files: DataFrame) -
     return _listing_repositories(source_files).join(hits, "repository_id", "left_anti")
 
 
-def approx_marker_repository_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_marker_repository_counts(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct repositories per build system, in one pass.
 
-    One HyperLogLog++ sketch per tag (relative error ``rsd``), all built in a
-    single global aggregation with partial sketches merged across tasks; a
-    tag without hits estimates 0.
+    One HLL sketch per tag, all built in a single global aggregation with
+    partial sketches merged across tasks; a tag without hits estimates 0.
     """
     entries = P.listing_entries(lines)
     sketches = [
-        F.approx_count_distinct(
-            F.when(equals_ignore_case(F.col("entry_path"), name), F.col("repository_id")), rsd
+        approx_distinct(
+            F.when(equals_ignore_case(F.col("entry_path"), name), F.col("repository_id")), lg_k
         ).alias(tag)
         for tag, name in BUILD_PROFILE_MARKERS.items()
     ]
@@ -198,10 +198,10 @@ def approx_extension_heavy_hitters(
     return extension_histogram(lines, min_count)
 
 
-def approx_distinct_extensions(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct extensions (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_extensions(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated number of distinct extensions, from one mergeable HLL sketch."""
     return P.line_extensions(lines).agg(
-        F.approx_count_distinct("extension", rsd).cast("long").alias("extensions")
+        approx_distinct(F.col("extension"), lg_k).alias("extensions")
     )
 
 

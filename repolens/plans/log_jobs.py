@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.operators import rule_runs as R
+from repolens.operators.aggregates import HLL_LG_K, approx_distinct
 
 RULE_TABLE_COLUMNS = ["projectName", "ruleId", "entryPointCount", "issueCount"]
 LOG = "log"
@@ -224,10 +225,10 @@ def approx_issue_count_quantiles(rows: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def approx_rule_project_counts(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_rule_project_counts(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per rule id: runs and an estimate of its distinct projects (never above runs)."""
     agg = rows.groupBy("ruleId").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.approx_count_distinct("projectName", rsd).alias("projects"),
+        approx_distinct(F.col("projectName"), lg_k).alias("projects"),
     )
     return agg.select("ruleId", "runs", F.least("projects", "runs").cast("long").alias("projects"))
