@@ -193,3 +193,39 @@ def test_line_order_not_row_order(spark):
     ]
     logs = spark.createDataFrame(rows, "file_path string, file_name string, line_no bigint, line string")
     assert bag(GJ.rule_log_stats(logs, chunk_lines=15).collect()) == bag([("p.log", "S1", 5, 3)])
+
+
+def _random_files(seed: int, files: int = 400):
+    """Longer random logs: gaps in line numbers, repeated rows, null lines, noise."""
+    import random
+
+    rng = random.Random(seed)
+    rows, expected_runs, expected_blocks = [], [], []
+    for f in range(files):
+        path, name = f"/r/{f}.log", f"{f}.log"
+        lines, line_no = [], rng.randint(0, 5)
+        for _ in range(rng.randint(1, 40)):
+            line_no += rng.randint(1, 4)
+            kind = rng.choice(KINDS + [None, "noise"])
+            if kind is None:
+                text = None
+            elif kind == "noise":
+                text = f"2026-11-01 [DEBUG] rule S{line_no} skipped"
+            else:
+                text = line_of(kind, line_no).replace(f"{10 + line_no}", f"0{10 + line_no}")
+            copies = 2 if rng.random() < 0.1 else 1
+            lines += [(line_no, text)] * copies
+        rows += [(path, name, n, t) for n, t in lines]
+        rng.shuffle(rows)
+        runs, blocks, _ = model([t for _, t in lines])
+        expected_runs += [(name, *r) for r in runs]
+        expected_blocks += [(path, lines[pos - 1][0], *rest) for pos, *rest in blocks]
+    return rows, expected_runs, expected_blocks
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 5, 64])
+def test_scan_matches_model_on_random_long_logs(spark, chunk_lines):
+    rows, runs, blocks = _random_files(seed=chunk_lines)
+    logs = spark.createDataFrame(rows, "file_path string, file_name string, line_no bigint, line string")
+    assert bag(GJ.rule_log_stats(logs, chunk_lines).collect()) == bag(runs)
+    assert bag(GJ.assign_rule_blocks(logs, chunk_lines).collect()) == bag(blocks)
