@@ -19,6 +19,32 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(
+    input_bytes: int,
+    cores: int,
+    partition_bytes: int = 256 << 20,
+    shuffle_fraction: float = 0.25,
+) -> dict[str, str]:
+    """Scan and shuffle sizing for an input of ``input_bytes`` on ``cores`` cores.
+
+    Scan splits aim at ``partition_bytes``. The jobs shuffle a fraction of
+    their input (rule lines only, partially aggregated keys), estimated by
+    ``shuffle_fraction``; shuffle partitions aim at ``partition_bytes`` of
+    that, between 2 and 10 per core, so map outputs stay manageable and a
+    reducer's share fits in memory. Adaptive execution then coalesces small
+    partitions and splits skewed ones at run time. For 100 TB on 8,000 cores
+    this gives 80,000 shuffle partitions.
+    """
+    wanted = -(-int(input_bytes * shuffle_fraction) // partition_bytes)
+    partitions = min(max(2 * cores, wanted), 10 * cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "repolens",

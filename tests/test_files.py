@@ -196,3 +196,12 @@ def test_marker_index_job_writes_a_folder_per_tag(spark, listings, scratch):
     outputs = FJ.marker_index(spark, f"{listings}/*/*", markers, out)
     assert set(outputs) == {"pom", "gradle", "composer"}
     assert _read_output(spark, outputs["composer"]) == ["repo 100% b"]
+
+
+def test_scale_settings_bounds():
+    from repolens.session import scale_settings
+
+    big = scale_settings(100 * 2**40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == "80000"
+    small = scale_settings(50 * 2**20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
