@@ -360,16 +360,29 @@ def largest_repositories(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def listing_line_issues(lines: DataFrame) -> DataFrame:
-    """Per listing file: null lines, blank entry paths and whole-row repeats."""
-    copies = lines.groupBy("file_path", "file_name", "line_no", "line").agg(
-        F.count(F.lit(1)).alias("copies")
+    """Per listing file: null lines, blank entry paths and whole-row repeats.
+
+    Copies of a row share ``file_path`` and ``line_no``; rows are grouped on
+    those and a 64-bit hash of the remaining columns, so the shuffle carries
+    small keys and two flags rather than whole lines.
+    """
+    null_line = F.col("line").isNull()
+    blank = F.col("line").isNotNull() & (entry_path(F.col("line")) == F.lit(""))
+    keyed = lines.select(
+        "file_path",
+        "line_no",
+        F.xxhash64("file_name", "line").alias("_row_hash"),
+        null_line.alias("_null"),
+        blank.alias("_blank"),
+    )
+    copies = keyed.groupBy("file_path", "line_no", "_row_hash").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.bool_or("_null").alias("_null"),
+        F.bool_or("_blank").alias("_blank"),
     )
-    entry = entry_path(F.col("line"))
     per_file = copies.groupBy("file_path").agg(
-        F.sum(F.when(F.col("line").isNull(), F.col("copies")).otherwise(0)).cast("long").alias("null_lines"),
-        F.sum(F.when(F.col("line").isNotNull() & (entry == F.lit("")), F.col("copies")).otherwise(0))
-        .cast("long")
-        .alias("empty_entries"),
+        F.sum(F.when(F.col("_null"), F.col("copies")).otherwise(0)).cast("long").alias("null_lines"),
+        F.sum(F.when(F.col("_blank"), F.col("copies")).otherwise(0)).cast("long").alias("empty_entries"),
         F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"),
     )
     return per_file.where(
