@@ -15,9 +15,11 @@ Both the toggle count and "last set/clear" are associative prefix scans, so
 the file does not have to be walked in one task: it is cut into chunks of
 ``chunk_lines`` consecutive line numbers, every chunk is scanned locally for
 both possible entry states, a per-file window over the (few) chunk summaries
-carries the state and the run count into each chunk, and a join on
-``(file_path, chunk)`` picks the right local variant. A single huge log file
-is therefore spread over many tasks like any other data.
+carries the state and the run count into each chunk, and a join on the chunk
+key picks the right local variant (the summaries are small, so adaptive
+execution broadcasts them; the line side keeps its partitioning either way).
+A single huge log file is therefore spread over many tasks like any other
+data. Lines read from raw files are chunked within each read split.
 
 Only lines containing the literal '[INFO] rule:' can match a pattern, so that
 filter runs at the scan, before any shuffle.

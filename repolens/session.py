@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (skew splitting, partition
@@ -72,8 +70,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return root.rstrip("/")
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, run-unique folder under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
