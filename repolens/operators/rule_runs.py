@@ -82,7 +82,10 @@ def _parity(x: Column) -> Column:
 
 
 def scan_rule_lines(
-    logs: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, all_lines: bool = False
+    logs: DataFrame,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    all_lines: bool = False,
+    with_run_fields: bool = False,
 ) -> DataFrame:
     """Run the rule-run machine over every rule line of every log file.
 
@@ -98,6 +101,14 @@ def scan_rule_lines(
     ``inside_before`` (a run was open before the line), ``opens`` (the line
     opens a run), ``closes`` (it closes one) and ``block_no`` (runs opened so
     far in its file, this one included).
+
+    With ``with_run_fields`` every row also carries the fields of the run it
+    belongs to, as far as read: ``run_rule_id`` and ``run_entry_text`` from
+    the opening line, ``run_opened_line_no``, and ``run_issues_text``, the
+    last ISSUES number read inside up to this line. They are carried like
+    the state: per chunk as "last value" scans for both entry states, and
+    across chunks through the chunk summaries, so a closing line holds its
+    finished run without any grouping.
     """
     split = F.col("split_start") if "split_start" in logs.columns else F.lit(0).cast("long")
     rows = (
@@ -128,11 +139,37 @@ def scan_rule_lines(
     for s0 in (0, 1):
         local = local.withColumn(f"run{s0}", F.sum(F.col(f"opens{s0}").cast("long")).over(running))
 
+    run_fields = []
+    if with_run_fields:
+        whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for s0 in (0, 1):
+            # Latest opening line and latest ISSUES line read inside, each
+            # tagged with its run's ordinal within the chunk.
+            opened = F.struct(
+                F.col(f"run{s0}").alias("run"),
+                F.col("begin_rule_id").alias("rule"),
+                F.col("begin_number").alias("entry"),
+                F.col("line_no").alias("opened"),
+            )
+            issue = F.struct(F.col(f"run{s0}").alias("run"), F.col("issues_number").alias("issues"))
+            local = local.withColumn(
+                f"lo{s0}", F.last(F.when(F.col(f"opens{s0}"), opened), ignorenulls=True).over(running)
+            ).withColumn(
+                f"li{s0}",
+                F.last(F.when(F.col(f"before{s0}") & F.col("s"), issue), ignorenulls=True).over(running),
+            )
+        for s0 in (0, 1):
+            local = local.withColumn(f"end_lo{s0}", F.last(f"lo{s0}").over(whole_chunk)).withColumn(
+                f"end_li{s0}", F.last(f"li{s0}").over(whole_chunk)
+            )
+        run_fields = [F.first(f"end_{v}{s0}").alias(f"end_{v}{s0}") for v in ("lo", "li") for s0 in (0, 1)]
+
     summary = local.groupBy("file_path", "split", "chunk").agg(
         F.count_if(toggle).cast("long").alias("chunk_toggles"),
         F.max_by(F.col("a"), F.when(anchor, F.col("line_no"))).alias("chunk_anchor"),
         F.count_if(F.col("opens0")).cast("long").alias("chunk_opens0"),
         F.count_if(F.col("opens1")).cast("long").alias("chunk_opens1"),
+        *run_fields,
     )
     per_file = Window.partitionBy("file_path").orderBy("split", "chunk")
     upto = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -159,13 +196,60 @@ def scan_rule_lines(
             ).over(before_chunk),
             F.lit(0),
         ),
-    ).select("file_path", "split", "chunk", "state_in", "opens_before")
-
-    joined = local.join(carried, ["file_path", "split", "chunk"])
+    )
 
     def pick(name: str) -> Column:
         return F.when(F.col("state_in"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
+    carried_cols = ["file_path", "split", "chunk", "state_in", "opens_before"]
+    if with_run_fields:
+        # The run open at a chunk's end and its latest issue, numbered in
+        # the file, carried to the following chunks.
+        end_open, end_issue = pick("end_lo"), pick("end_li")
+        open_global = F.when(
+            end_open.isNotNull(),
+            F.struct(
+                (F.col("opens_before") + end_open["run"]).alias("block"),
+                end_open["rule"].alias("rule"),
+                end_open["entry"].alias("entry"),
+                end_open["opened"].alias("opened"),
+            ),
+        )
+        issue_global = F.when(
+            end_issue.isNotNull(),
+            F.struct(
+                (F.col("opens_before") + end_issue["run"]).alias("block"),
+                end_issue["issues"].alias("issues"),
+            ),
+        )
+        carried = carried.withColumn(
+            "open_before", F.last(open_global, ignorenulls=True).over(before_chunk)
+        ).withColumn("issue_before", F.last(issue_global, ignorenulls=True).over(before_chunk))
+        carried_cols += ["open_before", "issue_before"]
+    carried = carried.select(*carried_cols)
+
+    joined = local.join(carried, ["file_path", "split", "chunk"])
+
+    extra = []
+    if with_run_fields:
+        run, last_open, last_issue = pick("run"), pick("lo"), pick("li")
+        block_no = F.col("opens_before") + run
+        in_chunk_open = run > 0
+
+        def from_open(field: str) -> Column:
+            return F.when(in_chunk_open, last_open[field]).otherwise(F.col("open_before")[field])
+
+        issues = F.when(last_issue.isNotNull() & (last_issue["run"] == run), last_issue["issues"]).when(
+            ~in_chunk_open & (F.col("issue_before")["block"] == block_no),
+            F.col("issue_before")["issues"],
+        )
+        extra = [
+            from_open("rule").alias("run_rule_id"),
+            from_open("entry").alias("run_entry_text"),
+            from_open("opened").alias("run_opened_line_no"),
+            issues.alias("run_issues_text"),
+        ]
+
     return joined.select(
         "file_path",
         "file_name",
@@ -181,10 +265,11 @@ def scan_rule_lines(
         pick("opens").alias("opens"),
         (pick("before") & F.col("d")).alias("closes"),
         (F.col("opens_before") + pick("run")).alias("block_no"),
+        *extra,
     )
 
 
-def _consumed_bad_number(scanned: DataFrame) -> tuple[Column, Column]:
+def _consumed_bad_number() -> tuple[Column, Column]:
     """(field, number) of a consumed line's unreadable number, else nulls."""
     bad_begin = F.col("opens") & L.is_bad_number(F.col("begin_number"))
     bad_issues = F.col("inside_before") & F.col("is_issues") & L.is_bad_number(F.col("issues_number"))
@@ -215,7 +300,7 @@ def stray_rule_lines(scanned: DataFrame) -> DataFrame:
 
 def number_errors(scanned: DataFrame) -> DataFrame:
     """Consumed lines whose number is empty or above 2147483647."""
-    field, number = _consumed_bad_number(scanned)
+    field, number = _consumed_bad_number()
     return (
         scanned.select("file_path", "line_no", field.alias("field"), number.alias("number"), "line")
         .where(F.col("field").isNotNull())
@@ -232,24 +317,7 @@ def summarize_rule_blocks(scanned: DataFrame, fail_on_bad_number: bool = True) -
     empty or too large fails the job, whether or not its run ever closes.
     """
     consumed = F.col("opens") | F.col("inside_before")
-    if fail_on_bad_number:
-        field, number = _consumed_bad_number(scanned)
-        message = F.concat(
-            F.lit("unreadable rule-run number in "),
-            F.col("file_path"),
-            F.lit(" line "),
-            F.col("line_no").cast("string"),
-            F.lit(": "),
-            F.coalesce(field, F.lit("")),
-            F.lit(" '"),
-            F.coalesce(number, F.lit("")),
-            F.lit("'"),
-        )
-        keep = F.coalesce(
-            F.when(field.isNotNull(), F.raise_error(message)).cast("boolean"), consumed
-        )
-    else:
-        keep = consumed
+    keep = _number_check(consumed) if fail_on_bad_number else consumed
     issues_inside = F.col("inside_before") & F.col("is_issues")
     runs = (
         scanned.where(keep)
@@ -279,6 +347,50 @@ def summarize_rule_blocks(scanned: DataFrame, fail_on_bad_number: bool = True) -
     )
 
 
+def _number_check(consumed_or_closing: Column) -> Column:
+    """A filter that fails the job on a consumed line with a bad number."""
+    field, number = _consumed_bad_number()
+    message = F.concat(
+        F.lit("unreadable rule-run number in "),
+        F.col("file_path"),
+        F.lit(" line "),
+        F.col("line_no").cast("string"),
+        F.lit(": "),
+        F.coalesce(field, F.lit("")),
+        F.lit(" '"),
+        F.coalesce(number, F.lit("")),
+        F.lit("'"),
+    )
+    return F.coalesce(
+        F.when(field.isNotNull(), F.raise_error(message)).cast("boolean"), consumed_or_closing
+    )
+
+
+def closed_rule_runs(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
+    """The rule-run table rows, read straight off the closing lines.
+
+    ``scanned`` must come from :func:`scan_rule_lines` with
+    ``with_run_fields``. No grouping or shuffle follows the scan: each
+    closing line already holds its run's rule id, entry points and last
+    issue count. Every consumed line is still checked, so a bad number
+    anywhere fails the job as :func:`summarize_rule_blocks` does.
+    """
+    closes = F.col("closes")
+    keep = _number_check(closes) if fail_on_bad_number else closes
+
+    def to_count(text: Column) -> Column:
+        # The check above is what fails the job; rows may meet this cast in
+        # any order, so it must not raise first with a different error.
+        return text.try_cast("int").cast("long")
+
+    return scanned.where(keep).select(
+        F.col("file_name").cast("string").alias("projectName"),
+        F.col("run_rule_id").cast("string").alias("ruleId"),
+        to_count(F.col("run_entry_text")).alias("entryPointCount"),
+        F.coalesce(to_count(F.col("run_issues_text")), F.lit(0).cast("long")).alias("issueCount"),
+    )
+
+
 def to_rule_table(runs: DataFrame) -> DataFrame:
     """Project closed runs onto the rule-run table's four columns."""
     return runs.where(F.col("closed")).select(

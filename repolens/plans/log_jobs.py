@@ -42,8 +42,11 @@ def rule_log_stats(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) ->
     """One row per closed rule run: projectName, ruleId, entryPointCount, issueCount.
 
     A consumed number that is empty or above 2147483647 fails the job.
+    Each run is read off its closing line, so nothing is grouped after the
+    parallel scan.
     """
-    return R.to_rule_table(rule_runs(logs, chunk_lines))
+    scanned = R.scan_rule_lines(logs, chunk_lines, with_run_fields=True)
+    return R.closed_rule_runs(scanned)
 
 
 def unclosed_rule_blocks(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -89,10 +92,10 @@ def rule_log_stats_quarantined(
     The job never fails on numbers: files with a bad consumed number are set
     aside (see :func:`quarantined_log_files`) instead.
     """
-    scanned = R.scan_rule_lines(logs, chunk_lines)
+    scanned = R.scan_rule_lines(logs, chunk_lines, with_run_fields=True)
     bad_files = R.number_errors(scanned).select("file_path").distinct()
     good = scanned.join(bad_files, "file_path", "left_anti")
-    return R.to_rule_table(R.summarize_rule_blocks(good, fail_on_bad_number=False))
+    return R.closed_rule_runs(good, fail_on_bad_number=False)
 
 
 def _log_projects(logs: DataFrame) -> DataFrame:
