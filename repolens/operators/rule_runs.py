@@ -122,26 +122,41 @@ def scan_rule_lines(
     in_chunk = Window.partitionBy("file_path", "split", "chunk").orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    local = rows.withColumn("t", F.sum(toggle.cast("int")).over(running))
+    # Each select below is one Window operator: the window functions in it
+    # share one partitioning and order and do not depend on each other.
+    def level(df: DataFrame, **cols: Column) -> DataFrame:
+        return df.select("*", *[c.alias(n) for n, c in cols.items()])
+
+    local = level(
+        rows,
+        t=F.sum(toggle.cast("int")).over(running),
+        idx=F.row_number().over(in_chunk),
+    )
     # Anchor value v + toggles-so-far at the last set/clear line, else null.
-    local = local.withColumn(
-        "a", F.last(F.when(anchor, F.col("b").cast("int") + F.col("t")), ignorenulls=True).over(running)
+    local = level(
+        local,
+        a=F.last(F.when(anchor, F.col("b").cast("int") + F.col("t")), ignorenulls=True).over(running),
+    )
+    # State after each line, for both possible states at the chunk's start.
+    after = {s0: _parity(F.coalesce(F.col("a"), F.lit(s0)) + F.col("t")) for s0 in (0, 1)}
+    local = level(
+        local,
+        **{
+            f"before{s0}": F.coalesce(F.lag(after[s0]).over(in_chunk), F.lit(bool(s0)))
+            for s0 in (0, 1)
+        },
+    )
+    local = local.select(
+        "*", *[(F.col("b") & ~F.col(f"before{s0}")).alias(f"opens{s0}") for s0 in (0, 1)]
+    )
+    local = level(
+        local,
+        **{f"run{s0}": F.sum(F.col(f"opens{s0}").cast("long")).over(running) for s0 in (0, 1)},
     )
-    for s0 in (0, 1):
-        after = _parity(F.coalesce(F.col("a"), F.lit(s0)) + F.col("t"))
-        local = local.withColumn(f"after{s0}", after)
-    for s0 in (0, 1):
-        before = F.coalesce(F.lag(f"after{s0}").over(in_chunk), F.lit(bool(s0)))
-        local = local.withColumn(f"before{s0}", before)
-    for s0 in (0, 1):
-        opens = F.col("b") & ~F.col(f"before{s0}")
-        local = local.withColumn(f"opens{s0}", opens)
-    for s0 in (0, 1):
-        local = local.withColumn(f"run{s0}", F.sum(F.col(f"opens{s0}").cast("long")).over(running))
 
     run_fields = []
     if with_run_fields:
-        whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        latest = {}
         for s0 in (0, 1):
             # Latest opening line and latest ISSUES line read inside, each
             # tagged with its run's ordinal within the chunk.
@@ -152,17 +167,13 @@ def scan_rule_lines(
                 F.col("line_no").alias("opened"),
             )
             issue = F.struct(F.col(f"run{s0}").alias("run"), F.col("issues_number").alias("issues"))
-            local = local.withColumn(
-                f"lo{s0}", F.last(F.when(F.col(f"opens{s0}"), opened), ignorenulls=True).over(running)
-            ).withColumn(
-                f"li{s0}",
-                F.last(F.when(F.col(f"before{s0}") & F.col("s"), issue), ignorenulls=True).over(running),
-            )
-        for s0 in (0, 1):
-            local = local.withColumn(f"end_lo{s0}", F.last(f"lo{s0}").over(whole_chunk)).withColumn(
-                f"end_li{s0}", F.last(f"li{s0}").over(whole_chunk)
-            )
-        run_fields = [F.first(f"end_{v}{s0}").alias(f"end_{v}{s0}") for v in ("lo", "li") for s0 in (0, 1)]
+            latest[f"lo{s0}"] = F.last(F.when(F.col(f"opens{s0}"), opened), ignorenulls=True).over(running)
+            latest[f"li{s0}"] = F.last(
+                F.when(F.col(f"before{s0}") & F.col("s"), issue), ignorenulls=True
+            ).over(running)
+        local = level(local, **latest)
+        # The chunk's last row (by position, which also orders repeated rows).
+        run_fields = [F.max_by(name, "idx").alias(f"end_{name}") for name in latest]
 
     summary = local.groupBy("file_path", "split", "chunk").agg(
         F.count_if(toggle).cast("long").alias("chunk_toggles"),
