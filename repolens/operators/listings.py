@@ -20,7 +20,7 @@ from repolens.functions.markers import (
     fold_key_literal,
 )
 from repolens.functions.text import entry_path, extension, last_dot_suffix
-from repolens.operators.joins import broadcast_if_small
+from repolens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # The build-system markers of the fixed indexes: tag -> marker file name.
 MAVEN_GRADLE_MARKERS = {"pom": "pom.xml", "gradle": "build.gradle"}
@@ -135,18 +135,18 @@ def entry_languages(entries: DataFrame, language_extensions: DataFrame) -> DataF
     the suffix table (small, broadcast after a size check) is joined on that
     tail, and ``endswith`` stays as the join's residual check.
     """
-    require_dot_suffixes(language_extensions)
-    suffixes = broadcast_if_small(language_extensions.select("suffix", "language"))
+    suffixes = language_extensions.select("suffix", "language")
+    [check] = suffixes.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("suffix").rlike(r"^\.[^.]+$")).alias("bad"),
+    ).collect()
+    if check["bad"]:
+        raise ValueError("every suffix must be a dot followed by dot-free text, like '.cs'")
+    if check["rows"] <= DEFAULT_BROADCAST_ROWS:
+        suffixes = F.broadcast(suffixes)
     keyed = entries.withColumn("_suffix_key", last_dot_suffix(F.col("entry_path")))
     return (
         keyed.join(suffixes, keyed["_suffix_key"] == suffixes["suffix"])
         .where(F.col("entry_path").endswith(F.col("suffix")))
         .drop("_suffix_key")
     )
-
-
-def require_dot_suffixes(language_extensions: DataFrame) -> None:
-    """Fail early when a suffix is not of the form '.ext'."""
-    bad = language_extensions.where(~F.col("suffix").rlike(r"^\.[^.]+$")).limit(1).collect()
-    if bad:
-        raise ValueError(f"suffix must be a dot followed by dot-free text: {bad[0]['suffix']!r}")
