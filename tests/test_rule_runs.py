@@ -229,3 +229,17 @@ def test_scan_matches_model_on_random_long_logs(spark, chunk_lines):
     logs = spark.createDataFrame(rows, "file_path string, file_name string, line_no bigint, line string")
     assert bag(GJ.rule_log_stats(logs, chunk_lines).collect()) == bag(runs)
     assert bag(GJ.assign_rule_blocks(logs, chunk_lines).collect()) == bag(blocks)
+
+
+def test_results_do_not_depend_on_row_order_or_split_size(spark, sf001):
+    from pyspark.sql import functions as F
+
+    logs = spark.read.parquet(f"{sf001}/analysis_log_lines.parquet")
+    expected = bag(GJ.rule_log_stats(logs).collect())
+    scrambled = logs.orderBy(F.xxhash64("file_path", "line_no", "line")).repartition(7)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert bag(GJ.rule_log_stats(scrambled, chunk_lines=50).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
