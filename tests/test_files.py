@@ -205,3 +205,15 @@ def test_scale_settings_bounds():
     assert big["spark.sql.shuffle.partitions"] == "80000"
     small = scale_settings(50 * 2**20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_inverted_index_all_job_writes_one_line_per_spelling(spark, listings, scratch):
+    markers = spark.createDataFrame(
+        [("pom.xml", "pom"), ("build.gradle", "gradle")], "marker string, tag string"
+    )
+    out = FJ.marker_inverted_index_all(spark, f"{listings}/*/*", markers, os.path.join(scratch, "all"))
+    assert sorted(_read_output(spark, out)) == [
+        "POM.XML: [repo-a]",
+        "build.gradle: [repo 100% b, repo-a]",
+        "pom.xml: [repo-a, zipped.gz]",
+    ]
