@@ -114,12 +114,19 @@ def scan_rule_lines(
     rows = (
         _rule_lines(logs, all_lines)
         .withColumn("split", split)
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+        .withColumn(
+            "chunk",
+            F.coalesce(F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"), F.lit(0).cast("long")),
+        )
     )
     toggle = F.col("b") & F.col("d")
     anchor = F.col("b") != F.col("d")
 
-    in_chunk = Window.partitionBy("file_path", "split", "chunk").orderBy("line_no")
+    # Chunks are keyed with the file's name too (it depends on the path only),
+    # so the summary branch reads exactly what the line branch reads and
+    # Spark can reuse one scan and one shuffle for both.
+    chunk_key = ["file_path", "file_name", "split", "chunk"]
+    in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Each select below is one Window operator: the window functions in it
@@ -175,14 +182,14 @@ def scan_rule_lines(
         # The chunk's last row (by position, which also orders repeated rows).
         run_fields = [F.max_by(name, "idx").alias(f"end_{name}") for name in latest]
 
-    summary = local.groupBy("file_path", "split", "chunk").agg(
+    summary = local.groupBy(*chunk_key).agg(
         F.count_if(toggle).cast("long").alias("chunk_toggles"),
         F.max_by(F.col("a"), F.when(anchor, F.col("line_no"))).alias("chunk_anchor"),
         F.count_if(F.col("opens0")).cast("long").alias("chunk_opens0"),
         F.count_if(F.col("opens1")).cast("long").alias("chunk_opens1"),
         *run_fields,
     )
-    per_file = Window.partitionBy("file_path").orderBy("split", "chunk")
+    per_file = Window.partitionBy("file_path", "file_name").orderBy("split", "chunk")
     upto = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_chunk = per_file.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn(
@@ -212,7 +219,7 @@ def scan_rule_lines(
     def pick(name: str) -> Column:
         return F.when(F.col("state_in"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
-    carried_cols = ["file_path", "split", "chunk", "state_in", "opens_before"]
+    carried_cols = [*chunk_key, "state_in", "opens_before"]
     if with_run_fields:
         # The run open at a chunk's end and its latest issue, numbered in
         # the file, carried to the following chunks.
@@ -239,7 +246,7 @@ def scan_rule_lines(
         carried_cols += ["open_before", "issue_before"]
     carried = carried.select(*carried_cols)
 
-    joined = local.join(carried, ["file_path", "split", "chunk"])
+    joined = local.join(carried, chunk_key)
 
     extra = []
     if with_run_fields:

@@ -46,3 +46,11 @@ def test_build_index_reduces_before_the_shuffle(spark, sf001):
 def test_marker_table_is_broadcast(spark, sf001):
     plan = _plan(Q.marker_index(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_rule_parser_reads_and_shuffles_the_lines_once(spark, sf001):
+    df = Q.rule_log_stats(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    # Adaptive execution reports the final plan once the query has run.
+    assert "ReusedExchange" in final or final.count("FileScan parquet") == 1
