@@ -137,7 +137,7 @@ def scan_rule_lines(
     local = level(
         rows,
         t=F.sum(toggle.cast("int")).over(running),
-        idx=F.row_number().over(in_chunk),
+        is_last=F.lead(F.lit(1)).over(in_chunk).isNull(),
     )
     # Anchor value v + toggles-so-far at the last set/clear line, else null.
     local = level(
@@ -179,14 +179,17 @@ def scan_rule_lines(
                 F.when(F.col(f"before{s0}") & F.col("s"), issue), ignorenulls=True
             ).over(running)
         local = level(local, **latest)
-        # The chunk's last row (by position, which also orders repeated rows).
-        run_fields = [F.max_by(name, "idx").alias(f"end_{name}") for name in latest]
-
-    summary = local.groupBy(*chunk_key).agg(
-        F.count_if(toggle).cast("long").alias("chunk_toggles"),
-        F.max_by(F.col("a"), F.when(anchor, F.col("line_no"))).alias("chunk_anchor"),
-        F.count_if(F.col("opens0")).cast("long").alias("chunk_opens0"),
-        F.count_if(F.col("opens1")).cast("long").alias("chunk_opens1"),
+        run_fields = [F.col(name).alias(f"end_{name}") for name in latest]
+
+    # Every running value at a chunk's last row summarises the whole chunk
+    # (toggles, last anchor, runs opened, latest run and issue), so the
+    # summary is that row: no grouping is needed.
+    summary = local.where(F.col("is_last")).select(
+        *chunk_key,
+        F.col("t").cast("long").alias("chunk_toggles"),
+        F.col("a").alias("chunk_anchor"),
+        F.col("run0").alias("chunk_opens0"),
+        F.col("run1").alias("chunk_opens1"),
         *run_fields,
     )
     per_file = Window.partitionBy("file_path", "file_name").orderBy("split", "chunk")
