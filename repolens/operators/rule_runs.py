@@ -222,7 +222,8 @@ def scan_rule_lines(
     def pick(name: str) -> Column:
         return F.when(F.col("state_in"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
-    carried_cols = [*chunk_key, "state_in", "opens_before"]
+    carried = carried.withColumn("last_chunk", F.lead(F.lit(1)).over(per_file).isNull())
+    carried_cols = [*chunk_key, "state_in", "opens_before", "last_chunk"]
     if with_run_fields:
         # The run open at a chunk's end and its latest issue, numbered in
         # the file, carried to the following chunks.
@@ -264,11 +265,14 @@ def scan_rule_lines(
             ~in_chunk_open & (F.col("issue_before")["block"] == block_no),
             F.col("issue_before")["issues"],
         )
+        inside_after = (pick("before") & ~F.col("d")) | (~pick("before") & F.col("b"))
         extra = [
             from_open("rule").alias("run_rule_id"),
             from_open("entry").alias("run_entry_text"),
             from_open("opened").alias("run_opened_line_no"),
             issues.alias("run_issues_text"),
+            (F.col("is_last") & F.col("last_chunk")).alias("ends_file"),
+            inside_after.alias("inside_after"),
         ]
 
     return joined.select(
@@ -412,6 +416,34 @@ def closed_rule_runs(scanned: DataFrame, fail_on_bad_number: bool = True) -> Dat
     )
 
 
+def runs_open_at_end(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
+    """The run still open after each file's last rule line, read off that line.
+
+    ``scanned`` must come from :func:`scan_rule_lines` with
+    ``with_run_fields``. Columns: ``file_path, projectName, ruleId,
+    entryPointCount, issueCount, opened_line_no``.
+    """
+    open_at_end = F.col("ends_file") & F.col("inside_after")
+    keep = _number_check(open_at_end) if fail_on_bad_number else open_at_end
+    return scanned.where(keep).select(
+        "file_path",
+        F.col("file_name").alias("projectName"),
+        F.col("run_rule_id").alias("ruleId"),
+        F.col("run_entry_text").try_cast("int").cast("long").alias("entryPointCount"),
+        F.coalesce(F.col("run_issues_text").try_cast("int").cast("long"), F.lit(0).cast("long")).alias(
+            "issueCount"
+        ),
+        F.col("run_opened_line_no").alias("opened_line_no"),
+    )
+
+
+def files_with_closed_runs(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
+    """Distinct ``file_path`` of the files that close at least one run."""
+    closes = F.col("closes")
+    keep = _number_check(closes) if fail_on_bad_number else closes
+    return scanned.where(keep).select("file_path").distinct()
+
+
 def to_rule_table(runs: DataFrame) -> DataFrame:
     """Project closed runs onto the rule-run table's four columns."""
     return runs.where(F.col("closed")).select(

@@ -50,19 +50,13 @@ def rule_log_stats(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) ->
 
 
 def unclosed_rule_blocks(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
-    """The run still open at the end of each log file, if any."""
-    return (
-        rule_runs(logs, chunk_lines)
-        .where(~F.col("closed"))
-        .select(
-            "file_path",
-            F.col("file_name").alias("projectName"),
-            "ruleId",
-            "entryPointCount",
-            "issueCount",
-            "opened_line_no",
-        )
-    )
+    """The run still open at the end of each log file, if any.
+
+    Read off each file's last rule line; a bad consumed number anywhere
+    fails the job.
+    """
+    scanned = R.scan_rule_lines(logs, chunk_lines, with_run_fields=True)
+    return R.runs_open_at_end(scanned)
 
 
 def log_number_errors(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -140,9 +134,7 @@ def projects_without_rule_runs(
     log_files = source_files.where(F.col("kind") == F.lit(LOG)).select(
         "file_path", "file_name", "read_error"
     )
-    with_runs = (
-        rule_runs(logs, chunk_lines).where(F.col("closed")).select("file_path").distinct()
-    )
+    with_runs = R.files_with_closed_runs(R.scan_rule_lines(logs, chunk_lines))
     line_counts = logs.groupBy("file_path").agg(F.count(F.lit(1)).alias("line_count"))
     return (
         log_files.join(with_runs, "file_path", "left_anti")

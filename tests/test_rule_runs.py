@@ -20,16 +20,22 @@ DONE = re.compile(L.DONE_PATTERN, re.ASCII)
 
 def model(lines):
     """Walk one file line by line: (runs, block rows, stray rows)."""
+    runs, blocks, strays, _ = model_with_open_run(lines)
+    return runs, blocks, strays
+
+
+def model_with_open_run(lines):
+    """As :func:`model`, plus the run left open at the end (or None)."""
     runs, blocks, strays = [], [], []
     inside, block_no = False, 0
-    rule = entry = None
+    rule = entry = opened = None
     issues = 0
     for pos, line in enumerate(lines, start=1):
         b, s, d = (p.search(line) if line is not None else None for p in (BEGIN, ISSUES, DONE))
         if not inside:
             if b:
                 inside, block_no = True, block_no + 1
-                rule, entry, issues = b.group(1), int(b.group(2)), 0
+                rule, entry, issues, opened = b.group(1), int(b.group(2)), 0, pos
                 blocks.append((pos, block_no, True, False))
             elif s or d:
                 strays.append((pos, "outside"))
@@ -44,7 +50,8 @@ def model(lines):
             if closes:
                 runs.append((rule, entry, issues))
                 inside = False
-    return runs, blocks, strays
+    open_run = (rule, entry, issues, opened) if inside else None
+    return runs, blocks, strays, open_run
 
 
 def line_of(kind, pos):
@@ -76,14 +83,17 @@ def all_sequences():
 @pytest.mark.parametrize("chunk_lines", [1, 2, 3, 1 << 16])
 def test_scan_matches_model_on_every_short_sequence(spark, all_sequences, chunk_lines):
     logs = log_frame(spark, all_sequences)
-    exp_runs, exp_blocks, exp_strays = [], [], []
+    exp_runs, exp_blocks, exp_strays, exp_open = [], [], [], []
     for path, lines in all_sequences.items():
         name = path.rsplit("/", 1)[-1]
-        runs, blocks, strays = model(lines)
+        runs, blocks, strays, open_run = model_with_open_run(lines)
         exp_runs += [(name, *r) for r in runs]
         exp_blocks += [(path, *b) for b in blocks]
         exp_strays += [(path, pos, state, lines[pos - 1]) for pos, state in strays]
+        if open_run is not None:
+            exp_open.append((path, name, *open_run))
     assert bag(GJ.rule_log_stats(logs, chunk_lines).collect()) == bag(exp_runs)
+    assert bag(GJ.unclosed_rule_blocks(logs, chunk_lines).collect()) == bag(exp_open)
     assert bag(GJ.assign_rule_blocks(logs, chunk_lines).collect()) == bag(exp_blocks)
     assert bag(GJ.stray_rule_lines(logs, chunk_lines).collect()) == bag(exp_strays)
 
