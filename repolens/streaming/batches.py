@@ -85,3 +85,25 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructTy
     if attempt is None:
         raise FileNotFoundError(f"batch {batch_id} of {root} is not committed")
     return spark.read.schema(schema).parquet(attempt)
+
+
+def read_previous_batch(
+    spark: SparkSession, root: str, batch_id: int, schema: T.StructType
+) -> DataFrame:
+    """The committed rows of the latest batch of ``root`` before ``batch_id``.
+
+    Empty (with ``schema``) when no earlier batch was written.
+    """
+    fs, p = _fs(spark, root)
+    best = None
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                number = int(name[len("batch=") :])
+                if number < batch_id and (best is None or number > best):
+                    if _committed_attempt(spark, status.getPath().toString()) is not None:
+                        best = number
+    if best is None:
+        return spark.createDataFrame([], schema)
+    return read_batch(spark, root, best, schema)

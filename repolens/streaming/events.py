@@ -8,7 +8,7 @@ are in and marks the file complete. Both travel in one stream with columns
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,16 +23,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# Files are spread over this many buckets in the per-batch state, stored
-# sorted by bucket, so that completing a file reads only the parquet row
-# groups of its bucket (the bucket filter is pushed into the scan).
-BUCKETS = 256
-
-
-def bucket_of(file_path: Column) -> Column:
-    return F.pmod(F.xxhash64(file_path), F.lit(BUCKETS)).cast("int")
-
-
 def line_events(lines: DataFrame) -> DataFrame:
     """Listing or log lines as file events."""
     return lines.select(
@@ -58,7 +48,5 @@ def end_events(source_files: DataFrame) -> DataFrame:
 
 
 def completed_files(batch: DataFrame) -> DataFrame:
-    """Files whose end-of-file row is in ``batch``, with their bucket."""
-    return batch.where(F.col("eof")).select(
-        "file_path", "file_name", "read_error", bucket_of(F.col("file_path")).alias("bucket")
-    )
+    """Files whose end-of-file row is in ``batch``."""
+    return batch.where(F.col("eof")).select("file_path", "file_name", "read_error")

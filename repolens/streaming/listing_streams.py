@@ -17,8 +17,8 @@ from repolens.functions.text import entry_path
 from repolens.operators import listings as P
 from repolens.plans.listing_jobs import CSHARP_SUFFIX, DEFAULT_MIN_COUNT
 from repolens.sources import sinks
-from repolens.streaming.batches import read_batches, write_batch_once
-from repolens.streaming.events import bucket_of, completed_files
+from repolens.streaming.batches import read_batches, read_previous_batch, write_batch_once
+from repolens.streaming.events import completed_files
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("extension", T.StringType()), T.StructField("file_count", T.LongType())]
@@ -118,7 +118,6 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("file_path", T.StringType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("file_count", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 FILE_COUNT_SCHEMA = T.StructType(
@@ -140,38 +139,44 @@ def start_language_file_counts(
     """Per listing file, its ``suffix`` entries, emitted once when the file is complete.
 
     ``events`` is a stream of file events (see :mod:`repolens.streaming.events`):
-    lines, and one end-of-file row per file. Each micro-batch stores the
-    per-file partial counts of its lines (bucketed by file); when a file's
-    end-of-file row arrives its partial counts are summed and the file's row
-    is emitted, unless the file had a read error or no matching entry.
+    lines, and one end-of-file row per file. Each micro-batch adds the counts
+    of its lines to the running counts of files still open (kept by the
+    previous batch); when a file's end-of-file row arrives its count is
+    emitted, unless the file had a read error or no matching entry, and the
+    file leaves the running counts. A batch reads only files in flight.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several writes; keep it for their duration.
+        batch.persist()
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.where(~F.col("eof"))
         ends = entry_path(F.col("line")).endswith(suffix)
-        partial = (
-            lines.where(ends)
+        new_counts = (
+            batch.where(~F.col("eof") & ends)
             .groupBy("file_path", "file_name")
             .agg(F.count(F.lit(1)).alias("file_count"))
-            .withColumn("bucket", bucket_of(F.col("file_path")))
         )
-        write_batch_once(partial.sortWithinPartitions("bucket"), f"{state_dir}/partials", batch_id)
-        done = completed_files(batch)
-        buckets = [r.bucket for r in done.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        partials = read_batches(spark, f"{state_dir}/partials", PARTIAL_SCHEMA).where(
-            F.col("bucket").isin(buckets)
-        )
-        good = done.where(F.col("read_error").isNull()).select("file_path")
-        totals = (
-            partials.join(good, "file_path", "left_semi")
+        live = read_previous_batch(spark, f"{state_dir}/live", batch_id, PARTIAL_SCHEMA)
+        counts = (
+            live.unionByName(new_counts)
             .groupBy("file_path", "file_name")
             .agg(F.sum("file_count").cast("long").alias("file_count"))
-            .select("file_path", F.col("file_name").alias("repository_id"), "file_count")
+        )
+        done = completed_files(batch)
+        good = done.where(F.col("read_error").isNull()).select("file_path")
+        totals = counts.join(good, "file_path", "left_semi").select(
+            "file_path", F.col("file_name").alias("repository_id"), "file_count"
         )
         write_batch_once(totals, f"{state_dir}/output", batch_id)
+        # The next batch starts from the counts of files still open.
+        still_open = counts.join(done.select("file_path"), "file_path", "left_anti")
+        write_batch_once(still_open, f"{state_dir}/live", batch_id)
 
     writer = events.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, trigger)

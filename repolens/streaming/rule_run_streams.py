@@ -1,11 +1,13 @@
 """Streaming rule-run load and live per-rule totals.
 
 The input is a stream of log-file events (see :mod:`repolens.streaming.events`).
-Each micro-batch stores its rule lines, bucketed by file; when a file's
-end-of-file row arrives, the batch rule-run parser runs over exactly the
-completed files' stored lines, and their closed runs are appended once to
-the run output. Runs still open at the end of a file are dropped; a bad
-consumed number fails the query, as the batch load does.
+Each micro-batch adds its rule lines to the rule lines of files still open
+(the "live" lines kept by the previous batch); when a file's end-of-file row
+arrives, the batch rule-run parser runs over exactly the completed files'
+lines, their closed runs are appended once to the run output, and those
+lines leave the live set. A batch therefore reads only the lines of files
+in flight, never the whole history. Runs still open at the end of a file
+are dropped; a bad consumed number fails the query, as the batch load does.
 """
 
 from __future__ import annotations
@@ -18,16 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from repolens.functions.logs import RULE_LINE_MARKER
 from repolens.plans import log_jobs as GJ
 from repolens.sources.sinks import RULE_TABLE_SCHEMA
-from repolens.streaming.batches import read_batch, read_batches, write_batch_once
-from repolens.streaming.events import bucket_of, completed_files
+from repolens.streaming.batches import read_batch, read_batches, read_previous_batch, write_batch_once
+from repolens.streaming.events import completed_files
 
-STORED_LINE_SCHEMA = T.StructType(
+LIVE_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 PAIR_SCHEMA = T.StructType(
@@ -51,20 +52,22 @@ def start_rule_log_stats(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several writes; keep it for their duration.
+        batch.persist()
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rule_lines = batch.where(~F.col("eof") & F.col("line").contains(RULE_LINE_MARKER)).select(
-            "file_path", "file_name", "line_no", "line", bucket_of(F.col("file_path")).alias("bucket")
-        )
-        write_batch_once(rule_lines.sortWithinPartitions("bucket"), f"{state_dir}/lines", batch_id)
-        done = completed_files(batch)
-        buckets = [r.bucket for r in done.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        stored = read_batches(spark, f"{state_dir}/lines", STORED_LINE_SCHEMA).where(
-            F.col("bucket").isin(buckets)
+        new_lines = batch.where(~F.col("eof") & F.col("line").contains(RULE_LINE_MARKER)).select(
+            "file_path", "file_name", "line_no", "line"
         )
-        lines = stored.join(done.select("file_path"), "file_path", "left_semi")
-        runs = GJ.rule_log_stats(lines.drop("bucket"))
+        live = read_previous_batch(spark, f"{state_dir}/live", batch_id, LIVE_LINE_SCHEMA)
+        lines = live.unionByName(new_lines)
+        done = completed_files(batch).select("file_path")
+        runs = GJ.rule_log_stats(lines.join(done, "file_path", "left_semi"))
         write_batch_once(runs, f"{state_dir}/runs", batch_id)
         # Totals come from the committed runs of this batch, read back, so
         # they always agree with what was appended.
@@ -75,6 +78,8 @@ def start_rule_log_stats(
             F.sum("issueCount").cast("long").alias("issues"),
         )
         write_batch_once(per_pair, f"{state_dir}/pairs", batch_id)
+        # The next batch starts from the lines of files still open.
+        write_batch_once(lines.join(done, "file_path", "left_anti"), f"{state_dir}/live", batch_id)
 
     writer = events.writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
