@@ -2,8 +2,8 @@
 
 The run parser is stated as a recursive query that steps through each log
 file one rule line at a time, so it is independent of the parallel scan it
-checks. Numbers are read with TRY_CAST: the reference states results, and
-the failure on unreadable numbers is tested separately.
+checks. Numbers are read with TRY_CAST: this SQL states results, and the
+failure on unreadable numbers is tested separately.
 """
 
 from __future__ import annotations
