@@ -102,3 +102,14 @@ def test_rule_project_counts(spark, tables):
         assert r["runs"] == runs[r["ruleId"]]
         assert r["projects"] <= r["runs"]
         assert _within(r["projects"], len(projects[r["ruleId"]]))
+
+
+def test_marker_counts_without_hits_are_zero(spark):
+    from repolens.plans import listing_jobs as LJ
+    from tests.helpers import listing_frame
+
+    lines = listing_frame(spark, {"/a/r1": ["pom.xml", "x.java"], "/a/r2": ["POM.XML"]})
+    got = {r["tag"]: r["repositories"] for r in LJ.approx_marker_repository_counts(lines).collect()}
+    assert got == {"pom": 2, "gradle": 0, "composer": 0}
+    empty = listing_frame(spark, {"/a/r3": ["README"]})
+    assert LJ.approx_distinct_extensions(empty).collect()[0]["extensions"] == 0
