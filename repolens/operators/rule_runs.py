@@ -333,42 +333,28 @@ def number_errors(scanned: DataFrame) -> DataFrame:
 
 
 def summarize_rule_blocks(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
-    """One row per run (closed or not) from the scanned rule lines.
+    """One row per run, closed or still open at the end of its file.
 
-    Columns: ``file_path, file_name, block_no, ruleId, entryPointCount,
-    issueCount, closed, opened_line_no``. The rule id and entry points come
-    from the opening line; the issue count is the last ISSUES number read
-    inside, else 0. With ``fail_on_bad_number`` a consumed number that is
-    empty or too large fails the job, whether or not its run ever closes.
+    ``scanned`` must come from :func:`scan_rule_lines` with
+    ``with_run_fields``. Columns: ``file_path, file_name, block_no, ruleId,
+    entryPointCount, issueCount, closed, opened_line_no``. A run is read off
+    its closing line, or off the file's last rule line when it never
+    closes, so no grouping is needed. With ``fail_on_bad_number`` a consumed
+    number that is empty or too large fails the job.
     """
-    consumed = F.col("opens") | F.col("inside_before")
-    keep = _number_check(consumed) if fail_on_bad_number else consumed
-    issues_inside = F.col("inside_before") & F.col("is_issues")
-    runs = (
-        scanned.where(keep)
-        .groupBy("file_path", "file_name", "block_no")
-        .agg(
-            F.max_by("begin_rule_id", F.when(F.col("opens"), F.col("line_no"))).alias("ruleId"),
-            F.max_by("begin_number", F.when(F.col("opens"), F.col("line_no"))).alias("_entry_text"),
-            F.max_by("issues_number", F.when(issues_inside, F.col("line_no"))).alias("_issues_text"),
-            F.bool_or("closes").alias("closed"),
-            F.min(F.when(F.col("opens"), F.col("line_no"))).alias("opened_line_no"),
-        )
-    )
-
-    def to_count(text: Column) -> Column:
-        number = text.cast("int") if fail_on_bad_number else text.try_cast("int")
-        return number.cast("long")
-
-    return runs.select(
+    run_row = F.col("closes") | (F.col("ends_file") & F.col("inside_after"))
+    keep = _number_check(run_row) if fail_on_bad_number else run_row
+    return scanned.where(keep).select(
         "file_path",
         "file_name",
         "block_no",
-        "ruleId",
-        to_count(F.col("_entry_text")).alias("entryPointCount"),
-        F.coalesce(to_count(F.col("_issues_text")), F.lit(0).cast("long")).alias("issueCount"),
-        "closed",
-        "opened_line_no",
+        F.col("run_rule_id").alias("ruleId"),
+        F.col("run_entry_text").try_cast("int").cast("long").alias("entryPointCount"),
+        F.coalesce(F.col("run_issues_text").try_cast("int").cast("long"), F.lit(0).cast("long")).alias(
+            "issueCount"
+        ),
+        F.col("closes").alias("closed"),
+        F.col("run_opened_line_no").alias("opened_line_no"),
     )
 
 
@@ -402,18 +388,7 @@ def closed_rule_runs(scanned: DataFrame, fail_on_bad_number: bool = True) -> Dat
     """
     closes = F.col("closes")
     keep = _number_check(closes) if fail_on_bad_number else closes
-
-    def to_count(text: Column) -> Column:
-        # The check above is what fails the job; rows may meet this cast in
-        # any order, so it must not raise first with a different error.
-        return text.try_cast("int").cast("long")
-
-    return scanned.where(keep).select(
-        F.col("file_name").cast("string").alias("projectName"),
-        F.col("run_rule_id").cast("string").alias("ruleId"),
-        to_count(F.col("run_entry_text")).alias("entryPointCount"),
-        F.coalesce(to_count(F.col("run_issues_text")), F.lit(0).cast("long")).alias("issueCount"),
-    )
+    return to_rule_table(scanned.where(keep))
 
 
 def runs_open_at_end(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
@@ -444,11 +419,18 @@ def files_with_closed_runs(scanned: DataFrame, fail_on_bad_number: bool = True)
     return scanned.where(keep).select("file_path").distinct()
 
 
-def to_rule_table(runs: DataFrame) -> DataFrame:
-    """Project closed runs onto the rule-run table's four columns."""
-    return runs.where(F.col("closed")).select(
+def to_rule_table(closing_lines: DataFrame) -> DataFrame:
+    """Project closing lines onto the rule-run table's four columns.
+
+    Counts are parsed here without failing: the number check that fails the
+    job runs in the filter before, over every consumed line, and rows may
+    reach this cast in any order.
+    """
+    return closing_lines.select(
         F.col("file_name").cast("string").alias("projectName"),
-        F.col("ruleId").cast("string").alias("ruleId"),
-        F.col("entryPointCount").cast("long").alias("entryPointCount"),
-        F.col("issueCount").cast("long").alias("issueCount"),
+        F.col("run_rule_id").cast("string").alias("ruleId"),
+        F.col("run_entry_text").try_cast("int").cast("long").alias("entryPointCount"),
+        F.coalesce(F.col("run_issues_text").try_cast("int").cast("long"), F.lit(0).cast("long")).alias(
+            "issueCount"
+        ),
     )

@@ -35,7 +35,8 @@ def rule_runs(
     logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES, fail_on_bad_number: bool = True
 ) -> DataFrame:
     """Every run found in the logs, closed or not (see ``summarize_rule_blocks``)."""
-    return R.summarize_rule_blocks(R.scan_rule_lines(logs, chunk_lines), fail_on_bad_number)
+    scanned = R.scan_rule_lines(logs, chunk_lines, with_run_fields=True)
+    return R.summarize_rule_blocks(scanned, fail_on_bad_number)
 
 
 def rule_log_stats(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
