@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (skew splitting, partition
@@ -61,12 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, load ledgers and lineage cuts live under it, so
-    they survive the loss of any executor. Raises if the setting is missing:
-    a machine-local fallback would not be shared across a cluster.
+    they survive the loss of any executor. Where the setting is missing, a
+    session on a single machine gets a new temporary folder; on a cluster that
+    would not be shared, so it raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = f"file:{tempfile.mkdtemp(prefix='repolens-')}"
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return root.rstrip("/")
