@@ -211,7 +211,8 @@ def near_duplicates(
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     links = (
-        placed.join(texts, "doc_id")
+        placed.hint("merge")
+        .join(texts, "doc_id")
         .groupBy("family", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
