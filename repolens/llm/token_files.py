@@ -10,6 +10,7 @@ reads and writes them wherever the cluster keeps its data.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from repolens.llm.wavelet import WaveletMatrix
 from repolens.llm.word_memory import WordMemory
 
 BLOCK_TOKENS = 1 << 19
+MARKS = (b".", b",")
 BLOCK_COLUMNS = (
     "part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 )
@@ -36,19 +38,36 @@ def _tokenizer(tokenizer_json: str):
 def encoder(tokenizer_json: str, end_id: int):
     """A function from texts to id arrays, each with ``end_id`` appended.
 
-    The tokenizer must drop white space and encode each word on its own, so
-    that the ids of frequent words can be remembered.
+    The tokenizer must drop white space and encode each run of letters and each
+    run of punctuation on its own. So the ids of words can be remembered, and
+    those of a word before a full stop or comma are its own and the mark's.
     """
     tokenizer = _tokenizer(tokenizer_json)
     kind = np.uint16 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
     end = kind(end_id).tobytes()
+    ignores_case = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
 
     def ids_of(words: list[bytes]) -> list[bytes]:
         texts = [word.decode("utf-8") for word in words]
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, kind).tobytes() for x in found]
 
-    memory = WordMemory.shared(("ids", tokenizer_json), lambda: ids_of)
+    def by_parts() -> Callable[[list[bytes]], list[bytes]]:
+        plain = WordMemory(ids_of)
+
+        def ids_of_parts(words: list[bytes]) -> list[bytes]:
+            parts = []
+            for word in words:
+                mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalpha() else b""
+                stem = word[:-1] if mark else word
+                # A special token's name counts only as it is written.
+                parts.append((stem.lower() if ignores_case and b"<" not in stem else stem, mark))
+            known = plain.lookup([*parts, [b""]])
+            return [known(stem) + known(mark) for stem, mark in parts]
+
+        return ids_of_parts
+
+    memory = WordMemory.shared(("ids", tokenizer_json), by_parts)
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
         words = [text.encode("utf-8").split() if text else [] for text in texts]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 
 class WordMemory:
@@ -28,7 +28,7 @@ class WordMemory:
             cls._shared[key] = cls(make())
         return cls._shared[key]
 
-    def lookup(self, texts: Iterable[list[bytes]]) -> Callable[[bytes], object]:
+    def lookup(self, texts: Iterable[Sequence[bytes]]) -> Callable[[bytes], object]:
         """A function that gives the result of any word in ``texts``."""
         if len(self._known) > self._limit:
             self._known = {}
