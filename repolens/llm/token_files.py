@@ -53,7 +53,7 @@ def encoder(tokenizer_json: str, end_id: int):
         return [np.array(x.ids, kind).tobytes() for x in found]
 
     def by_parts() -> Callable[[list[bytes]], list[bytes]]:
-        plain = WordMemory(ids_of)
+        plain = WordMemory(ids_of, limit=400_000)
 
         def ids_of_parts(words: list[bytes]) -> list[bytes]:
             parts = []

@@ -14,7 +14,7 @@ class WordMemory:
 
     _shared: dict = {}
 
-    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 700_000) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 150_000) -> None:
         self._compute, self._limit, self._known = compute, limit, {}
 
     @classmethod
