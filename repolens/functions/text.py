@@ -37,18 +37,6 @@ def extension(path: Column) -> Column:
     return F.when(F.locate(".", path, 2) > 0, F.substring_index(path, ".", -1))
 
 
-def last_dot_suffix(path: Column) -> Column:
-    """The path's tail from its last '.', dot included ('src/A.cs' -> '.cs').
-
-    Null when the path has no '.'. A path ends with a suffix of the form
-    '.ext' (one leading dot, no other) exactly when this tail equals it, which
-    turns suffix matching into an equi-join key.
-    """
-    return F.when(
-        F.locate(".", path, 1) > 0, F.concat(F.lit("."), F.substring_index(path, ".", -1))
-    )
-
-
 def key_value_line(key: Column, value: Column) -> Column:
     """Render a pair as the text line 'key: value'."""
     return F.concat(key, F.lit(": "), value.cast("string"))

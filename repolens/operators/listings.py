@@ -19,8 +19,7 @@ from repolens.functions.markers import (
     fold_key,
     fold_key_literal,
 )
-from repolens.functions.text import entry_path, extension, last_dot_suffix
-from repolens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from repolens.functions.text import entry_path, extension
 
 # The build-system markers of the fixed indexes: tag -> marker file name.
 MAVEN_GRADLE_MARKERS = {"pom": "pom.xml", "gradle": "build.gradle"}
@@ -111,15 +110,14 @@ def filter_by_suffix(entries: DataFrame, suffix: str) -> DataFrame:
 def marker_hits(entries: DataFrame, marker_files: DataFrame) -> DataFrame:
     """Entries matching any marker of a marker table, with ``marker`` and ``tag``.
 
-    The marker table (``marker, tag``) is small and broadcast after a size
-    check. Entries join it on the case-fold key, and the exact per-character
+    Entries join the marker table (``marker, tag``) on the case-fold key, and the exact per-character
     case-insensitive comparison confirms each candidate, so the regex runs
     only for rows that already look like a marker.
     """
-    markers = broadcast_if_small(
-        marker_files.select("marker", "tag", fold_key(F.col("marker")).alias("_marker_key"))
-    )
-    keyed = entries.withColumn("_entry_key", fold_key(F.col("entry_path")))
+    markers = marker_files.select("marker", "tag", fold_key(F.col("marker")).alias("_marker_key"))
+    # A key that can't be null needs no filter, which would work out the entry path again.
+    key = F.coalesce(fold_key(F.col("entry_path")), F.lit(""))
+    keyed = entries.withColumn("_entry_key", key)
     return (
         keyed.join(markers, keyed["_entry_key"] == markers["_marker_key"])
         .where(equals_ignore_case_column(F.col("entry_path"), F.col("marker")))
@@ -127,26 +125,31 @@ def marker_hits(entries: DataFrame, marker_files: DataFrame) -> DataFrame:
     )
 
 
-def entry_languages(entries: DataFrame, language_extensions: DataFrame) -> DataFrame:
-    """Entries whose path ends with a listed suffix, with their ``language``.
+def line_languages(lines: DataFrame, language_extensions: DataFrame) -> DataFrame:
+    """``file_path, repository_id, language``: a row for each language of each entry.
 
-    Suffixes are of the form '.ext' (one leading dot and no other), so an
-    entry ends with one exactly when its tail from the last dot equals it:
-    the suffix table (small, broadcast after a size check) is joined on that
-    tail, and ``endswith`` stays as the join's residual check.
+    An entry is of a language if it ends, case-sensitively, with any of the
+    language's suffixes, once however many of them it ends with. A suffix has
+    no white space, so it ends the entry exactly when it ends the line, and no
+    entry path is worked out. Lines join the suffix table on their text after
+    the last dot, and ``endswith`` decides. Languages with a suffix that has no
+    dot join on the line's last character instead.
     """
-    suffixes = language_extensions.select("suffix", "language")
-    [check] = suffixes.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("suffix").rlike(r"^\.[^.]+$")).alias("bad"),
-    ).collect()
-    if check["bad"]:
-        raise ValueError("every suffix must be a dot followed by dot-free text, like '.cs'")
-    if check["rows"] <= DEFAULT_BROADCAST_ROWS:
-        suffixes = F.broadcast(suffixes)
-    keyed = entries.withColumn("_suffix_key", last_dot_suffix(F.col("entry_path")))
-    return (
-        keyed.join(suffixes, keyed["_suffix_key"] == suffixes["suffix"])
-        .where(F.col("entry_path").endswith(F.col("suffix")))
-        .drop("_suffix_key")
+    suffixes = language_extensions.select("language", "suffix").where(
+        "suffix <> '' and not suffix rlike '[ \\\\t-\\\\r]'"
     )
+    undotted = suffixes.where(~F.contains("suffix", F.lit("."))).select("language").distinct()
+    line = F.coalesce("line", F.lit(""))
+
+    def matched(kind: str, key) -> DataFrame:
+        chosen = suffixes.join(undotted, "language", kind)
+        keyed = chosen.groupBy("language", key(F.col("suffix")).alias("_key"))
+        keyed = keyed.agg(F.collect_set("suffix").alias("_suffixes"))
+        named = lines.select(
+            "file_path", F.col("file_name").alias("repository_id"), line.alias("_line"), key(line).alias("_key")
+        )
+        ends = F.exists("_suffixes", lambda suffix: F.endswith("_line", suffix))
+        return named.join(keyed, "_key").where(ends).select("file_path", "repository_id", "language")
+
+    after_dot = matched("left_anti", lambda text: F.substring_index(text, ".", -1))
+    return after_dot.union(matched("left_semi", lambda text: F.right(text, F.lit(1))))

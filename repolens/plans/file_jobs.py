@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repolens.operators import aggregates as A
+from repolens.operators.listings import MAVEN_GRADLE_MARKERS
 from repolens.plans import listing_jobs as LJ
 from repolens.plans import log_jobs as GJ
 from repolens.sources import sinks
@@ -23,7 +24,7 @@ def build_system_index(spark: SparkSession, input_glob: str, output_prefix: str)
     """
     sinks.require_locations(input=input_glob, output=output_prefix)
     index = LJ.build_system_index(TF.read_file_lines(spark, input_glob, tolerant=True))
-    return sinks.write_tagged_lines(index, output_prefix)
+    return sinks.write_tagged_lines(index, output_prefix, MAVEN_GRADLE_MARKERS)
 
 
 def marker_inverted_index(
@@ -110,7 +111,8 @@ def marker_index(spark: SparkSession, input_glob: str, marker_files: DataFrame,
     """Repositories per build-system tag of a marker table, one output per tag."""
     sinks.require_locations(input=input_glob, output=output_prefix)
     index = LJ.marker_index(TF.read_file_lines(spark, input_glob, tolerant=True), marker_files)
-    return sinks.write_tagged_lines(index, output_prefix)
+    tags = [row["tag"] for row in marker_files.select("tag").distinct().collect()]
+    return sinks.write_tagged_lines(index, output_prefix, tags)
 
 
 def marker_inverted_index_all(

@@ -263,8 +263,13 @@ def matching_counts_per_file(lines: DataFrame, suffix: str = CSHARP_SUFFIX) -> D
 
 
 def suffix_counts_per_file(lines: DataFrame, suffix: str = CSHARP_SUFFIX) -> DataFrame:
-    """Per listing file, its entries ending with ``suffix`` (files with none omitted)."""
-    ends = entry_path(F.col("line")).endswith(suffix)
+    """Per listing file, its entries ending with ``suffix`` (files with none omitted).
+
+    Without white space in it, a suffix that ends the line ends the entry.
+    """
+    if re.search(r"[ \t-\r]", suffix):
+        raise ValueError("no entry ends with white space or has any in it")
+    ends = F.col("line").endswith(suffix)
     return (
         lines.where(ends)
         .groupBy("file_path", "file_name")
@@ -277,7 +282,7 @@ def language_file_counts_by_language(
     lines: DataFrame, language_extensions: DataFrame, source_files: DataFrame
 ) -> DataFrame:
     """Per listing file and language, its entries with one of the language's suffixes."""
-    tagged = P.entry_languages(P.listing_entries(lines), language_extensions)
+    tagged = P.line_languages(lines, language_extensions)
     counts = tagged.groupBy("file_path", "repository_id", "language").agg(
         F.count(F.lit(1)).alias("file_count")
     )
@@ -285,7 +290,7 @@ def language_file_counts_by_language(
 
 
 def _repository_language_counts(lines: DataFrame, language_extensions: DataFrame) -> DataFrame:
-    tagged = P.entry_languages(P.listing_entries(lines), language_extensions)
+    tagged = P.line_languages(lines, language_extensions)
     return tagged.groupBy("repository_id", "language").agg(F.count(F.lit(1)).alias("file_count"))
 
 
@@ -348,7 +353,7 @@ def repository_entry_counts(lines: DataFrame, source_files: DataFrame) -> DataFr
 def largest_repositories(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` listing files with most lines, with their share of all rows."""
     sizes = lines.groupBy("file_path", "file_name").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.select(F.count(F.lit(1))).scalar()
+    total = sizes.select(F.sum("lines")).scalar()
     best = A.top_k(sizes, k, [F.col("lines").desc(), F.col("file_path").asc()])
     return best.select(
         "rank",
@@ -485,9 +490,9 @@ def glob_to_regex(glob: str) -> str:
                 body = glob[i + 1 : end]
                 if body.startswith("!"):
                     body = "^" + body[1:]
-                out.append("[" + body.replace("\\", "\\\\") + "]")
+                out.append("[" + re.sub(r"[\[\]&\\]", r"\\\g<0>", body) + "]")
                 i = end
-        elif c == "{":
+        elif c == "{" and glob.find("}", i) > 0:
             depth += 1
             out.append("(?:")
         elif c == "}" and depth:

@@ -31,13 +31,12 @@ def scale_settings(
     Scan splits aim at ``partition_bytes``. The jobs shuffle a fraction of
     their input (rule lines only, partially aggregated keys), estimated by
     ``shuffle_fraction``; shuffle partitions aim at ``partition_bytes`` of
-    that, between 2 and 10 per core, so map outputs stay manageable and a
-    reducer's share fits in memory. Adaptive execution then coalesces small
+    that, and are at least 2 per core, so a reducer's share fits in memory. Adaptive execution then coalesces small
     partitions and splits skewed ones at run time. For 100 TB on 8,000 cores
-    this gives 80,000 shuffle partitions.
+    this gives 102,400 shuffle partitions.
     """
     wanted = -(-int(input_bytes * shuffle_fraction) // partition_bytes)
-    partitions = min(max(2 * cores, wanted), 10 * cores)
+    partitions = max(2 * cores, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,33 +49,52 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_tagged_lines(
-    df: DataFrame, output_prefix: str, tag_column: str = "tag", value_column: str = "repository_id"
+    df: DataFrame,
+    output_prefix: str,
+    tags: Iterable[str] = (),
+    tag_column: str = "tag",
+    value_column: str = "repository_id",
 ) -> dict[str, str]:
     """Write each tag's values to its own output ``<prefix>-<tag>.txt`` in one pass.
 
     One partitioned write produces a folder per tag; each folder is then
-    renamed to its final name (a metadata operation). Tags without rows get
-    no output. Returns tag -> output path.
+    renamed to its final name (a metadata operation). ``tags`` lists the tags
+    that get an output also without rows. If any output exists already, none
+    is changed and the call fails. Returns tag -> output path.
     """
     spark = df.sparkSession
     staging = f"{output_prefix}-tagged-{uuid.uuid4().hex[:8]}"
+    fs, root, jvm = _hadoop_fs(spark, staging)
+    outputs = {tag: f"{output_prefix}-{tag}.txt" for tag in tags}
+
+    def refuse_existing() -> None:
+        taken = [x for x in outputs.values() if fs.exists(jvm.org.apache.hadoop.fs.Path(x))]
+        if taken:
+            raise FileExistsError(f"{', '.join(taken)} exists already")
+
+    refuse_existing()
     (
         df.select(F.col(tag_column).alias("tag"), F.col(value_column).cast("string").alias("value"))
         .write.mode("errorifexists")
         .partitionBy("tag")
         .text(staging)
     )
-    fs, root, jvm = _hadoop_fs(spark, staging)
-    outputs = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("tag="):
-            tag = name[len("tag=") :]
-            target = f"{output_prefix}-{tag}.txt"
-            if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target)):
-                raise OSError(f"could not move {status.getPath()} to {target}")
-            outputs[tag] = target
-    fs.delete(root, True)
+    try:
+        folders = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("tag="):
+                tag = name.removeprefix("tag=")
+                folders[tag] = status.getPath()
+                outputs[tag] = f"{output_prefix}-{tag}.txt"
+        refuse_existing()
+        for tag, target in outputs.items():
+            if tag not in folders:
+                spark.createDataFrame([], "value string").write.text(target)
+            elif not fs.rename(folders[tag], jvm.org.apache.hadoop.fs.Path(target)):
+                raise OSError(f"could not move {folders[tag]} to {target}")
+    finally:
+        fs.delete(root, True)
     return outputs
 
 

@@ -52,7 +52,7 @@ def start_extension_histogram(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         old = sinks.read_snapshot_table(spark, state_dir, COUNT_SCHEMA)
-        changed = batch.select("extension", "file_count")
+        changed = batch.select("extension", "file_count").where("extension is not null")
         kept = old.join(changed.select("extension"), "extension", "left_anti")
         sinks.replace_snapshot_table(spark, state_dir, kept.unionByName(changed))
 
@@ -94,7 +94,10 @@ def start_build_system_index(
 
 def build_system_index_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """All (tag, repository_id) pairs emitted so far."""
-    return spark.read.text(output_dir).select("tag", F.col("value").alias("repository_id"))
+    pairs = spark.read.text(output_dir)
+    if "tag" not in pairs.columns:  # nothing was emitted, so there is no folder of a tag
+        pairs = pairs.withColumn("tag", F.lit("")).where("false")
+    return pairs.select("tag", F.col("value").alias("repository_id"))
 
 
 def start_composer_repositories(

@@ -202,7 +202,7 @@ def test_scale_settings_bounds():
     from repolens.session import scale_settings
 
     big = scale_settings(100 * 2**40, 8000)
-    assert big["spark.sql.shuffle.partitions"] == "80000"
+    assert big["spark.sql.shuffle.partitions"] == "102400"
     small = scale_settings(50 * 2**20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
 
@@ -217,3 +217,15 @@ def test_inverted_index_all_job_writes_one_line_per_spelling(spark, listings, sc
         "build.gradle: [repo 100% b, repo-a]",
         "pom.xml: [repo-a, zipped.gz]",
     ]
+
+
+def test_tagged_outputs_are_not_mixed_with_those_of_an_earlier_run(spark, scratch):
+    rows = spark.createDataFrame([("pom", "a"), ("pom", "b")], "tag string, repository_id string")
+    outputs = sinks.write_tagged_lines(rows, f"{scratch}/i", ["pom", "gradle"])
+    assert {tag: spark.read.text(path).count() for tag, path in outputs.items()} == {"pom": 2, "gradle": 0}
+    before = sorted(os.listdir(scratch))
+    for tags in (["pom", "gradle"], []):
+        with pytest.raises(FileExistsError):
+            sinks.write_tagged_lines(rows, f"{scratch}/i", tags)
+    assert sorted(os.listdir(scratch)) == before
+    assert spark.read.text(outputs["pom"]).count() == 2

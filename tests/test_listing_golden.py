@@ -170,3 +170,35 @@ def test_match_files_fails_without_match(spark):
     with pytest.raises(FileNotFoundError):
         LJ.match_files(files, "/z/*")
     assert LJ.match_files(files, "/a/*").count() == 1
+
+
+def test_any_suffix_tells_a_language_once_per_entry(spark, source_files):
+    lines = listing_frame(
+        spark,
+        {
+            "/l/repo-a": ["x/a.d.ts", "b.ts", "b.TS", "c.ts ", "x.y/Makefile", "GNUmakefile", "d.go"],
+            "/l/repo-b": ["1\td_test.go", "_test.go", "Makefile", "Makefile.in", "", "a.mk"],
+        },
+    )
+    suffixes = [(".ts", "typescript"), (".d.ts", "typescript"), (".d.ts", "types"), ("_test.go", "tests")]
+    suffixes += [("Makefile", "make"), (".mk", "make"), ("e", "make"), ("a b.go", "none")]
+    table = spark.createDataFrame(suffixes, "suffix string, language string")
+    found = LJ.language_file_counts_by_language(lines, table, source_files)
+    assert bag(found.select("repository_id", "language", "file_count").collect()) == bag(
+        [
+            ("repo-a", "typescript", 2),
+            ("repo-a", "types", 1),
+            ("repo-a", "make", 2),
+            ("repo-b", "tests", 2),
+            ("repo-b", "make", 2),
+        ]
+    )
+
+
+@pytest.mark.parametrize(
+    ("glob", "path", "matches"),
+    [("/a/[[]x", "/a/[x", True), ("/a/{x", "/a/{x", True), ("/a/[a&&b]", "/a/&", True), ("/a/{x,y}", "/a/y", True), ("/a/[!x]", "/a/x", False)],
+)
+def test_glob_characters_match_themselves(spark, glob, path, matches):
+    table = spark.createDataFrame([(path,)], "file_path string")
+    assert table.where(table["file_path"].rlike(LJ.glob_to_regex(glob))).count() == matches

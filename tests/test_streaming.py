@@ -98,3 +98,26 @@ def test_replayed_batch_writes_nothing_twice(spark, scratch, repeat):
     results = [write_batch_once(df, root, 7) for _ in range(repeat)]
     assert results[0] is True and all(r is False for r in results[1:])
     assert read_batches(spark, root, df.schema).count() == 1
+
+
+def test_lines_without_extension_are_never_published(spark, scratch):
+    lines = "file_path string, file_name string, line_no bigint, line string"
+    for number in range(3):
+        rows = [("/l/a", "a", 10 * number + i, line) for i, line in enumerate(("Makefile", "x.c", None, "LICENSE"))]
+        spark.createDataFrame(rows, lines).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(lines).parquet(f"{scratch}/in")
+        LS.start_extension_histogram(
+            stream, f"{scratch}/state", f"{scratch}/checkpoint", {"availableNow": True}
+        ).awaitTermination()
+    found = LS.extension_histogram_result(spark, f"{scratch}/state", min_count=1).collect()
+    assert [tuple(row) for row in found] == [("c", 3)]
+
+
+def test_an_index_without_hits_is_empty(spark, scratch):
+    lines = "file_path string, file_name string, line_no bigint, line string"
+    spark.createDataFrame([("/l/a", "a", 1, "x.c")], lines).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(lines).parquet(f"{scratch}/in")
+    LS.start_build_system_index(
+        stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}
+    ).awaitTermination()
+    assert LS.build_system_index_result(spark, f"{scratch}/out").count() == 0
