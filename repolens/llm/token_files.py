@@ -10,6 +10,7 @@ reads and writes them wherever the cluster keeps its data.
 from __future__ import annotations
 
 import functools
+import os
 from collections.abc import Callable
 
 import numpy as np
@@ -30,6 +31,8 @@ BLOCK_COLUMNS = (
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(tokenizer_json: str):
+    # Tasks already share out all cores; threads of the tokenizer's own would contend.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(tokenizer_json)
@@ -53,7 +56,7 @@ def encoder(tokenizer_json: str, end_id: int):
         return [np.array(x.ids, kind).tobytes() for x in found]
 
     def by_parts() -> Callable[[list[bytes]], list[bytes]]:
-        plain = WordMemory(ids_of, limit=400_000)
+        plain = WordMemory(ids_of, limit=600_000)
 
         def ids_of_parts(words: list[bytes]) -> list[bytes]:
             parts = []
