@@ -109,7 +109,7 @@ def piece_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                     found.append((len(parts), sum(counter.count(part) for part, _ in parts)))
                 return found
 
-            return sizes
+            return WordMemory(sizes)
 
         memory = WordMemory.shared(("pieces", tokenizer_json), make)
         for batch in batches:

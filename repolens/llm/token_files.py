@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -55,22 +54,13 @@ def encoder(tokenizer_json: str, end_id: int):
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, kind).tobytes() for x in found]
 
-    def by_parts() -> Callable[[list[bytes]], list[bytes]]:
-        plain = WordMemory(ids_of, limit=600_000)
+    def halves(word: bytes) -> tuple[bytes, bytes]:
+        mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalpha() else b""
+        stem = word[:-1] if mark else word
+        # A special token's name counts only as it is written.
+        return (stem.lower() if ignores_case and b"<" not in stem else stem), mark
 
-        def ids_of_parts(words: list[bytes]) -> list[bytes]:
-            parts = []
-            for word in words:
-                mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalpha() else b""
-                stem = word[:-1] if mark else word
-                # A special token's name counts only as it is written.
-                parts.append((stem.lower() if ignores_case and b"<" not in stem else stem, mark))
-            known = plain.lookup([*parts, [b""]])
-            return [known(stem) + known(mark) for stem, mark in parts]
-
-        return ids_of_parts
-
-    memory = WordMemory.shared(("ids", tokenizer_json), by_parts)
+    memory = WordMemory.shared(("ids", tokenizer_json), lambda: WordMemory(ids_of, halves))
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
         words = [text.encode("utf-8").split() if text else [] for text in texts]

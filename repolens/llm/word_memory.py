@@ -9,23 +9,26 @@ class WordMemory:
     """A table from word to result that starts anew when it is full.
 
     ``limit`` bounds its memory; what was dropped is computed again when it
-    is next needed.
+    is next needed. If ``halves`` splits a word in two, its result is the sum
+    of theirs, and only halves are computed.
     """
 
     _shared: dict = {}
 
-    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 150_000) -> None:
-        self._compute, self._limit, self._known = compute, limit, {}
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], list],
+        halves: Callable[[bytes], tuple[bytes, bytes]] | None = None,
+        limit: int = 800_000,
+    ) -> None:
+        self._compute, self._halves, self._limit, self._known = compute, halves, limit, {}
 
     @classmethod
-    def shared(cls, key, make: Callable[[], Callable[[list[bytes]], list]]) -> WordMemory:
-        """The worker's memory for ``key``; only the latest key's is kept.
-
-        ``make`` gives the function from new words to results.
-        """
+    def shared(cls, key, make: Callable[[], WordMemory]) -> WordMemory:
+        """The worker's memory for ``key``; only the latest key's is kept."""
         if key not in cls._shared:
             cls._shared.clear()
-            cls._shared[key] = cls(make())
+            cls._shared[key] = make()
         return cls._shared[key]
 
     def lookup(self, texts: Iterable[Sequence[bytes]]) -> Callable[[bytes], object]:
@@ -33,7 +36,14 @@ class WordMemory:
         if len(self._known) > self._limit:
             self._known = {}
         known = self._known
-        new = list({word for words in texts for word in words if word not in known})
-        if new:
-            known.update(zip(new, self._compute(new), strict=True))
+        new = [word for word in set().union(*texts) if word not in known]
+        if self._halves:
+            split = list(map(self._halves, new))
+            parts = [part for part in set().union(*split) if part not in known]
+        else:
+            parts = new
+        if parts:
+            known.update(zip(parts, self._compute(parts), strict=True))
+        if self._halves:
+            known.update((w, known[a] + known[b]) for w, (a, b) in zip(new, split, strict=True))
         return known.__getitem__
