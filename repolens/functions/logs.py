@@ -25,6 +25,10 @@ DONE_PATTERN = r"\[INFO] rule:.*done"
 # it is a cheap filter to apply before any ordering or shuffle.
 RULE_LINE_MARKER = "[INFO] rule:"
 
+# Characters of the UTC time that starts a log line, and its form.
+TIME_LENGTH = 23
+TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
+
 # Largest value a consumed number may take; larger ones are load errors.
 MAX_RULE_NUMBER = 2147483647
 
@@ -63,6 +67,15 @@ def issues_number(line: Column) -> Column:
     return F.when(is_issues(line), F.regexp_extract(line, ISSUES_PATTERN, 2))
 
 
+def line_time(line: Column) -> Column:
+    """The time that starts a line such as '2026-11-03T08:15:00.250 ...', read as UTC.
+
+    Null where there is none or it is no real time, such as February 30.
+    """
+    text = F.concat(F.left(line, F.lit(TIME_LENGTH)), F.lit("Z"))
+    return F.when(line.rlike(TIME_PATTERN), text.try_cast("timestamp"))
+
+
 def is_bad_number(number_text: Column) -> Column:
     """True for captured digit text that cannot be read as a 32-bit count.
 

@@ -86,6 +86,7 @@ def scan_rule_lines(
     chunk_lines: int = DEFAULT_CHUNK_LINES,
     all_lines: bool = False,
     with_run_fields: bool = False,
+    with_times: bool = False,
 ) -> DataFrame:
     """Run the rule-run machine over every rule line of every log file.
 
@@ -108,7 +109,8 @@ def scan_rule_lines(
     last ISSUES number read inside up to this line. They are carried like
     the state: per chunk as "last value" scans for both entry states, and
     across chunks through the chunk summaries, so a closing line holds its
-    finished run without any grouping.
+    finished run without any grouping. ``with_times`` adds
+    ``run_opened_text``, the start of the opening line, which holds its time.
     """
     split = F.col("split_start") if "split_start" in logs.columns else F.lit(0).cast("long")
     rows = (
@@ -172,6 +174,7 @@ def scan_rule_lines(
                 F.col("begin_rule_id").alias("rule"),
                 F.col("begin_number").alias("entry"),
                 F.col("line_no").alias("opened"),
+                *([F.left("line", F.lit(L.TIME_LENGTH)).alias("text")] if with_times else []),
             )
             issue = F.struct(F.col(f"run{s0}").alias("run"), F.col("issues_number").alias("issues"))
             latest[f"lo{s0}"] = F.last(F.when(F.col(f"opens{s0}"), opened), ignorenulls=True).over(running)
@@ -235,6 +238,7 @@ def scan_rule_lines(
                 end_open["rule"].alias("rule"),
                 end_open["entry"].alias("entry"),
                 end_open["opened"].alias("opened"),
+                *([end_open["text"].alias("text")] if with_times else []),
             ),
         )
         issue_global = F.when(
@@ -270,6 +274,7 @@ def scan_rule_lines(
             from_open("rule").alias("run_rule_id"),
             from_open("entry").alias("run_entry_text"),
             from_open("opened").alias("run_opened_line_no"),
+            *([from_open("text").alias("run_opened_text")] if with_times else []),
             issues.alias("run_issues_text"),
             (F.col("is_last") & F.col("last_chunk")).alias("ends_file"),
             inside_after.alias("inside_after"),
@@ -412,6 +417,38 @@ def runs_open_at_end(scanned: DataFrame, fail_on_bad_number: bool = True) -> Dat
     )
 
 
+def run_durations(scanned: DataFrame) -> DataFrame:
+    """Each closed run with the times of its first and last line and the seconds between.
+
+    ``scanned`` must come from :func:`scan_rule_lines` with ``with_run_fields``
+    and ``with_times``. Counts are not read, so a bad number fails nothing.
+    """
+    return scanned.where("closes").select(
+        "file_path",
+        "block_no",
+        F.col("file_name").alias("projectName"),
+        F.col("run_rule_id").alias("ruleId"),
+        L.line_time(F.col("run_opened_text")).alias("started_at"),
+        L.line_time(F.col("line")).alias("finished_at"),
+    ).withColumn("seconds", (F.unix_millis("finished_at") - F.unix_millis("started_at")) / F.lit(1000.0))
+
+
+def runs_and_bad_numbers(scanned: DataFrame) -> DataFrame:
+    """Lines that close a run (``closes``) or hold an unreadable consumed number (``bad``).
+
+    Each has the fields of its run. ``scanned`` as for :func:`closed_rule_runs`.
+    """
+    field, _ = _consumed_bad_number()
+    return scanned.select(
+        "file_path",
+        F.col("run_rule_id").alias("ruleId"),
+        F.col("run_entry_text").try_cast("int").alias("entryPointCount"),
+        F.coalesce(F.col("run_issues_text").try_cast("int"), F.lit(0)).alias("issueCount"),
+        "closes",
+        field.isNotNull().alias("bad"),
+    ).where("closes or bad")
+
+
 def files_with_closed_runs(scanned: DataFrame, fail_on_bad_number: bool = True) -> DataFrame:
     """Distinct ``file_path`` of the files that close at least one run."""
     closes = F.col("closes")

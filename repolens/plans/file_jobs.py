@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repolens.operators import aggregates as A
 from repolens.operators.listings import MAVEN_GRADLE_MARKERS
+from repolens.plans import crawl_jobs as CJ
 from repolens.plans import listing_jobs as LJ
 from repolens.plans import log_jobs as GJ
 from repolens.sources import sinks
@@ -140,3 +141,19 @@ def upsert_rule_stats(spark: SparkSession, logs: DataFrame, table_root: str) ->
     updated = GJ.rule_stats_upsert(current, logs, GJ.rule_log_stats(logs))
     path = sinks.replace_snapshot_table(spark, table_root, updated)
     return spark.read.schema(sinks.RULE_TABLE_SCHEMA).parquet(path)
+
+
+def refresh_build_system_index(
+    spark: SparkSession, lines: DataFrame, source_files: DataFrame, marker_files: DataFrame, index_root: str
+) -> DataFrame:
+    """Bring the build-system index at ``index_root`` up to date with newly read listings.
+
+    The index is a snapshot table with one folder per tag. What older crawls of
+    a listing had put there goes, and repeating a run changes nothing. Returns
+    the distinct ``tag, repository_id`` of the new index.
+    """
+    sinks.require_locations(index=index_root)
+    current = sinks.read_snapshot_table(spark, index_root, CJ.INDEX_SCHEMA)
+    updated = CJ.refreshed_index(current, CJ.index_rows(lines, source_files, marker_files))
+    path = sinks.replace_snapshot_table(spark, index_root, updated, partition_by=["tag"])
+    return CJ.indexed_repositories(spark.read.schema(CJ.INDEX_SCHEMA).parquet(path))

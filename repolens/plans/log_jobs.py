@@ -7,9 +7,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.functions.logs import line_time
 from repolens.operators import rule_runs as R
 from repolens.operators.aggregates import HLL_LG_K, approx_distinct
 
@@ -228,3 +229,126 @@ def approx_rule_project_counts(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
         approx_distinct(F.col("projectName"), lg_k).alias("projects"),
     )
     return agg.select("ruleId", "runs", F.least("projects", "runs").cast("long").alias("projects"))
+
+
+# --- times ---------------------------------------------------------------------
+
+
+def rule_run_durations(logs: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Seconds from the opening to the closing line of every closed rule run."""
+    return R.run_durations(R.scan_rule_lines(logs, chunk_lines, with_run_fields=True, with_times=True))
+
+
+HOUR_MS = 3_600_000
+
+
+def analysis_load_by_hour(logs: DataFrame) -> DataFrame:
+    """Per UTC hour, the analyses that ran in it and the most that ran at one instant.
+
+    An analysis is a log file, running from its earliest to its latest time,
+    both included. Starts and ends are counted per millisecond, then summed
+    along each hour, which has at most 3.6 million of them. Only one row for
+    each hour with a start or an end is left for the sum along all hours.
+    """
+    spans = (
+        logs.select("file_path", F.unix_millis(line_time(F.col("line"))).alias("ms"))
+        .groupBy("file_path")
+        .agg(F.min("ms").alias("first"), (F.max("ms") + 1).alias("gone"))
+        .where("first is not null")
+    )
+
+    def event(at, started: int, change: int):
+        fields = {"at": at, "started": F.lit(started), "change": F.lit(change)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def hour_of(ms):
+        return F.floor(ms / F.lit(HOUR_MS))
+
+    first, gone = F.col("first"), F.col("gone")
+    # An event without effect at the start of an hour shows how many ran there.
+    events = F.array(
+        event(first, 1, 1),
+        event(gone, 0, -1),
+        event(hour_of(first) * HOUR_MS, 0, 0),
+        event(hour_of(gone) * HOUR_MS, 0, 0),
+    )
+    instants = spans.select(F.inline(events)).groupBy("at").agg(
+        F.sum("started").alias("started"), F.sum("change").alias("change")
+    )
+    instants = instants.withColumn("hour", hour_of(F.col("at")))
+    running = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    at_start = F.col("at") == F.col("hour") * HOUR_MS
+    hours = (
+        instants.withColumn("running", running)
+        .groupBy("hour")
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("running").alias("peak"),
+            F.sum(F.when(at_start, F.col("running")).otherwise(F.col("started"))).alias("analyses"),
+        )
+    )
+    in_order = Window.orderBy("hour")
+    left = F.sum("change").over(in_order)
+    hours = hours.select("*", left.alias("left"), F.lead("hour").over(in_order).alias("next"))
+    before = F.col("left") - F.col("change")
+    busy = hours.select("hour", (before + F.col("analyses")).alias("analyses"), (before + F.col("peak")).alias("peak"))
+    # Between two such hours, all that were left keep running.
+    between = hours.where("left > 0 and next > hour + 1").select(
+        F.explode(F.sequence(F.col("hour") + 1, F.col("next") - 1)).alias("hour"),
+        F.col("left").alias("analyses"),
+        F.col("left").alias("peak"),
+    )
+    return busy.union(between).where("analyses > 0").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "analyses", "peak"
+    )
+
+
+# First characters that tell the two states of one log file apart while they are parsed.
+NOW, AT_LOAD = "+", "-"
+
+
+def log_files_to_reload(
+    logs: DataFrame, arrivals: DataFrame, source_files: DataFrame, chunk_lines: int = R.DEFAULT_CHUNK_LINES
+) -> DataFrame:
+    """Log files whose rule runs differ from those at their load, since lines came late.
+
+    A file was loaded when it was discovered; ``arrivals`` tells when each line
+    came. Each file with late lines is parsed as two files, one without them,
+    in one pass. A count is null where a number could not be read; such a file
+    is always reported.
+    """
+    loads = source_files.where(F.col("kind") == LOG).select("file_path", "discovered_at")
+    late = (
+        arrivals.join(loads, "file_path").where("arrived_at > discovered_at").select("file_path", "line_no").distinct()
+    )
+    late_lines = (
+        logs.select("file_path", "file_name", "line_no")
+        .join(late, ["file_path", "line_no"])
+        .groupBy("file_path", F.col("file_name").alias("projectName"))
+        .agg(F.count(F.lit(1)).alias("late_lines"))
+    )
+    marked = logs.join(late.select("file_path").distinct(), "file_path", "left_semi").join(
+        late.withColumn("late", F.lit(True)), ["file_path", "line_no"], "left"
+    )
+    versions = F.when(F.col("late"), F.array(F.lit(NOW))).otherwise(F.array(F.lit(NOW), F.lit(AT_LOAD)))
+    both = marked.withColumn("version", F.explode(versions)).select(
+        F.concat("version", "file_path").alias("file_path"), "file_name", "line_no", "line"
+    )
+    runs = R.runs_and_bad_numbers(R.scan_rule_lines(both, chunk_lines, with_run_fields=True))
+    now = F.startswith("file_path", F.lit(NOW))
+    sides = {"now": now, "at_load": ~now}
+    equal_runs = runs.groupBy(
+        F.substr("file_path", F.lit(2)).alias("path"), "ruleId", "entryPointCount", "issueCount"
+    ).agg(
+        *[F.count_if(side & F.col("closes")).alias(f"runs_{name}") for name, side in sides.items()],
+        *[F.bool_or(side & F.col("bad")).alias(f"bad_{name}") for name, side in sides.items()],
+    )
+    compared = equal_runs.groupBy(F.col("path").alias("file_path")).agg(
+        F.bool_or(F.expr("runs_now <> runs_at_load or bad_now or bad_at_load")).alias("differs"),
+        *[F.when(~F.bool_or(f"bad_{name}"), F.sum(f"runs_{name}")).alias(f"runs_{name}") for name in sides],
+    )
+    return (
+        compared.where("differs")
+        .join(late_lines, "file_path")
+        .select("file_path", "projectName", "late_lines", "runs_at_load", "runs_now")
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repolens.operators import listings as OP
+from repolens.plans import crawl_jobs as CJ
 from repolens.plans import listing_jobs as LJ
 from repolens.plans import log_jobs as GJ
 from repolens.sources.tables import Tables
@@ -247,6 +248,43 @@ def approx_rule_project_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return GJ.approx_rule_project_counts(rule_log_stats(spark, tables_dir))
 
 
+def rule_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GJ.rule_run_durations(_t(spark, tables_dir).analysis_log_lines)
+
+
+def analysis_load_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GJ.analysis_load_by_hour(_t(spark, tables_dir).analysis_log_lines)
+
+
+def log_files_to_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return GJ.log_files_to_reload(t.analysis_log_lines, t.line_arrivals, t.source_files)
+
+
+# --- listings crawled again --------------------------------------------------------
+
+
+def listing_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    lines = t.listing_lines.unionByName(t.recrawled_listing_lines)
+    return CJ.listing_snapshot_changes(lines, t.source_files)
+
+
+def build_system_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    lines = t.listing_lines.unionByName(t.recrawled_listing_lines)
+    return CJ.build_system_changes(lines, t.source_files, t.marker_files)
+
+
+def refresh_build_system_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of the first listings after the crawls that followed them."""
+    t = _t(spark, tables_dir)
+    first, again = [
+        CJ.index_rows(lines, t.source_files, t.marker_files) for lines in (t.listing_lines, t.recrawled_listing_lines)
+    ]
+    return CJ.indexed_repositories(CJ.refreshed_index(first, again))
+
+
 # --- single operators over the tables ---------------------------------------------
 
 

@@ -183,15 +183,17 @@ def read_snapshot_table(spark: SparkSession, root: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_snapshot_table(spark: SparkSession, root: str, rows: DataFrame) -> str:
+def replace_snapshot_table(
+    spark: SparkSession, root: str, rows: DataFrame, partition_by: Iterable[str] = ()
+) -> str:
     """Write ``rows`` as a new snapshot and switch the table to it atomically.
 
-    Old snapshots stay in place for readers still holding them.
+    ``partition_by`` names columns whose values each get a folder of their own. Old snapshots stay in place for readers still holding them.
     """
     pointers = _pointers(spark, root)
     number = pointers[-1][0] + 1 if pointers else 1
     name = f"snapshot-{number:012d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(f"{root}/{name}")
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{name}")
     fs, pending, jvm = _hadoop_fs(spark, f"{root}/.pointer-{uuid.uuid4().hex}")
     out = fs.create(pending, False)
     try:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTING_LINES = "listing_lines"
 ANALYSIS_LOG_LINES = "analysis_log_lines"
+RECRAWLED_LISTING_LINES = "recrawled_listing_lines"
+LINE_ARRIVALS = "line_arrivals"
 SOURCE_FILES = "source_files"
 RULE_STATS_LOADED = "rule_stats_loaded"
 MARKER_FILES = "marker_files"
@@ -46,6 +48,14 @@ class Tables:
     def analysis_log_lines(self) -> DataFrame:
         return self.read(ANALYSIS_LOG_LINES)
 
+    @property
+    def recrawled_listing_lines(self) -> DataFrame:
+        return self.read(RECRAWLED_LISTING_LINES)
+
+    @property
+    def line_arrivals(self) -> DataFrame:
+        return self.read(LINE_ARRIVALS)
+
     @property
     def source_files(self) -> DataFrame:
         return self.read(SOURCE_FILES)
