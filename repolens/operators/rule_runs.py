@@ -19,7 +19,7 @@ carries the state and the run count into each chunk, and a join on the chunk
 key picks the right local variant (the summaries are small, so adaptive
 execution broadcasts them; the line side keeps its partitioning either way).
 A single huge log file is therefore spread over many tasks like any other
-data. Lines read from raw files are chunked within each read split.
+data.
 
 Only lines containing the literal '[INFO] rule:' can match a pattern, so that
 filter runs at the scan, before any shuffle.
@@ -61,9 +61,7 @@ def _rule_lines(logs: DataFrame, all_lines: bool) -> DataFrame:
     """Classified lines: only those that can match a pattern, or all of them."""
     line = F.col("line")
     candidates = logs if all_lines else logs.where(line.contains(L.RULE_LINE_MARKER))
-    extra = ["split_start"] if "split_start" in logs.columns else []
     return candidates.select(
-        *extra,
         "file_path",
         "file_name",
         "line_no",
@@ -94,9 +92,7 @@ def scan_rule_lines(
     are dropped at the scan; ``all_lines`` keeps them (and null lines) for
     callers that report every line read inside a run.
 
-    Lines are ordered by ``line_no`` within a file; a frame read from raw
-    files may add ``split_start`` (the split a line was read in), which then
-    orders first, as returned by :mod:`repolens.sources.text_files`.
+    Lines are ordered by ``line_no`` within a file.
 
     Returns one row per scanned line with its captures and:
     ``inside_before`` (a run was open before the line), ``opens`` (the line
@@ -112,10 +108,8 @@ def scan_rule_lines(
     finished run without any grouping. ``with_times`` adds
     ``run_opened_text``, the start of the opening line, which holds its time.
     """
-    split = F.col("split_start") if "split_start" in logs.columns else F.lit(0).cast("long")
     rows = (
         _rule_lines(logs, all_lines)
-        .withColumn("split", split)
         .withColumn(
             "chunk",
             F.coalesce(F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"), F.lit(0).cast("long")),
@@ -127,7 +121,7 @@ def scan_rule_lines(
     # Chunks are keyed with the file's name too (it depends on the path only),
     # so the summary branch reads exactly what the line branch reads and
     # Spark can reuse one scan and one shuffle for both.
-    chunk_key = ["file_path", "file_name", "split", "chunk"]
+    chunk_key = ["file_path", "file_name", "chunk"]
     in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -195,7 +189,7 @@ def scan_rule_lines(
         F.col("run1").alias("chunk_opens1"),
         *run_fields,
     )
-    per_file = Window.partitionBy("file_path", "file_name").orderBy("split", "chunk")
+    per_file = Window.partitionBy("file_path", "file_name").orderBy("chunk")
     upto = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_chunk = per_file.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumn(

@@ -3,10 +3,9 @@
 Each reader takes a path glob and returns one row per line with the file's
 full path and base name beside it. Files are split across tasks by Spark's
 text source (compressed files are read whole); nothing passes through the
-driver. Rows of one file keep their order through ``split_start`` (the byte
-offset of the split the line was read in) and ``line_no`` (increasing
-within a split), so ``(file_path, split_start, line_no)`` orders a file's
-lines without a global numbering pass.
+driver. ``line_no`` rises
+along each file, across its splits, so it orders a file's lines without a
+global numbering pass; its values have gaps.
 
 Spark's own file handling applies: names starting with '_' or '.' are
 skipped, '.zip' archives are not decompressed, and a glob matching nothing
@@ -58,6 +57,17 @@ def _reader(spark: SparkSession, tolerant: bool):
     return spark.read.option("ignoreCorruptFiles", flag).option("ignoreMissingFiles", flag)
 
 
+# Row numbers count within a task, in the lower 33 bits of Spark's row id. The
+# byte at which a split starts, shifted, ranks the splits of a file above them.
+_ROW_BITS = 33
+_SPLIT_SHIFT = 20
+
+
+def _rising_line_no() -> Column:
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return F.shiftleft(F.col("_metadata.file_block_start"), _SPLIT_SHIFT) + row
+
+
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """All lines of all matching files, as column ``line``, with no file identity."""
     _reject_zip(glob)
@@ -65,7 +75,7 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
 
 
 def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> DataFrame:
-    """Lines with their file: file_path, file_name, split_start, line_no, line.
+    """Lines with their file: file_path, file_name, line_no, line.
 
     With ``tolerant``, a file that fails mid-read keeps the lines read before
     the error and the job goes on; a missing file is skipped.
@@ -75,8 +85,7 @@ def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> Da
     return raw.select(
         _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
         _base_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_no"),
+        _rising_line_no().alias("line_no"),
         F.make_valid_utf8("value").alias("line"),
     )
 
@@ -86,7 +95,7 @@ def read_whole_files(spark: SparkSession, glob: str, tolerant: bool = True) -> D
 
     For jobs whose per-file result would be wrong if partial. Each file must
     fit in one task's memory. Columns as :func:`read_file_lines`, with
-    ``split_start`` 0 and ``line_no`` the 1-based line number.
+    ``line_no`` the 1-based line number.
     """
     _reject_zip(glob)
     raw = _reader(spark, tolerant).text(glob, wholetext=True)
@@ -101,12 +110,10 @@ def read_whole_files(spark: SparkSession, glob: str, tolerant: bool = True) -> D
     return exploded.select(
         "file_path",
         "file_name",
-        F.lit(0).cast("long").alias("split_start"),
         F.posexplode("lines").alias("pos", "line"),
     ).select(
         "file_path",
         "file_name",
-        "split_start",
         (F.col("pos") + 1).cast("long").alias("line_no"),
         "line",
     )

@@ -6,6 +6,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from repolens.plans import file_jobs as FJ
 from repolens.plans import log_jobs as GJ
@@ -43,7 +44,7 @@ def listings(scratch):
 
 def test_read_file_lines_keeps_names_and_order(spark, listings):
     df = TF.read_file_lines(spark, f"{listings}/*/*")
-    rows = df.orderBy("file_path", "split_start", "line_no").collect()
+    rows = df.orderBy("file_path", "line_no").collect()
     names = {r.file_name for r in rows}
     assert names == {"repo-a", "repo 100% b", "zipped.gz"}
     a = [r.line for r in rows if r.file_path.endswith("/a/repo-a")]
@@ -137,7 +138,9 @@ def test_ordered_read_across_many_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         read = TF.read_file_lines(spark, f"{logs}/*")
-        assert read.select("split_start").distinct().count() > 10
+        assert read.select(F.spark_partition_id()).distinct().count() > 10
+        assert [row.line for row in read.orderBy("line_no").collect()] == lines
+        assert read.select("line_no").distinct().count() == len(lines)
         got = GJ.rule_log_stats(read, chunk_lines=97).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
