@@ -57,23 +57,28 @@ def write_batch_once(
     return True
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """One committed attempt folder per written batch of ``root``."""
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """One committed attempt folder per written batch of ``root``, or per batch ``before`` one."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
-        if status.isDirectory() and status.getPath().getName().startswith("batch="):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if before is not None and int(name.removeprefix("batch=")) >= before:
+                continue
             attempt = _committed_attempt(spark, status.getPath().toString())
             if attempt is not None:
                 found.append(attempt)
     return sorted(found)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of ``root`` as one frame (empty when none)."""
-    paths = committed_batches(spark, root)
+def read_batches(
+    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """All committed batches of ``root``, or those ``before`` one, as one frame (empty when none)."""
+    paths = committed_batches(spark, root, before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

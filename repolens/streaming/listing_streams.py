@@ -18,7 +18,7 @@ from repolens.operators import listings as P
 from repolens.plans.listing_jobs import CSHARP_SUFFIX, DEFAULT_MIN_COUNT
 from repolens.sources import sinks
 from repolens.streaming.batches import read_batches, read_previous_batch, write_batch_once
-from repolens.streaming.events import completed_files
+from repolens.streaming.events import completed_files, without_late_lines
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("extension", T.StringType()), T.StructField("file_count", T.LongType())]
@@ -153,7 +153,7 @@ def start_language_file_counts(
         # The micro-batch feeds several writes; keep it for their duration.
         batch.persist()
         try:
-            _process(batch, batch_id)
+            _process(without_late_lines(batch, state_dir, batch_id), batch_id)
         finally:
             batch.unpersist()
 

@@ -21,7 +21,7 @@ from repolens.functions.logs import RULE_LINE_MARKER
 from repolens.plans import log_jobs as GJ
 from repolens.sources.sinks import RULE_TABLE_SCHEMA
 from repolens.streaming.batches import read_batch, read_batches, read_previous_batch, write_batch_once
-from repolens.streaming.events import completed_files
+from repolens.streaming.events import completed_files, without_late_lines
 
 LIVE_LINE_SCHEMA = T.StructType(
     [
@@ -55,7 +55,7 @@ def start_rule_log_stats(
         # The micro-batch feeds several writes; keep it for their duration.
         batch.persist()
         try:
-            _process(batch, batch_id)
+            _process(without_late_lines(batch, state_dir, batch_id), batch_id)
         finally:
             batch.unpersist()
 

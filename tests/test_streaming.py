@@ -8,7 +8,7 @@ import pytest
 
 from repolens.streaming import listing_streams as LS
 from repolens.streaming import rule_run_streams as RS
-from repolens.streaming.events import EVENT_SCHEMA
+from repolens.streaming.events import EVENT_SCHEMA, late_lines
 from tests.helpers import bag
 
 AT = "[INFO] rule:"
@@ -121,3 +121,25 @@ def test_an_index_without_hits_is_empty(spark, scratch):
         stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}
     ).awaitTermination()
     assert LS.build_system_index_result(spark, f"{scratch}/out").count() == 0
+
+
+@pytest.mark.parametrize("job", ["rule runs", "language counts"])
+def test_lines_after_the_end_of_their_file_are_reported(spark, scratch, job):
+    def whole(path, line):
+        return [(path, path[3:], 1, line, False, None), (path, path[3:], None, None, True, None)]
+
+    line = f"{AT} S1, entrypoints: 2" if job == "rule runs" else "x.cs"
+    late = ("/l/a", "a", 2, line, False, None)
+    batches = [whole("/l/a", line), [late, *whole("/l/b", line)], [late]]
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+
+    def start(stream):
+        if job == "rule runs":
+            return RS.start_rule_log_stats(stream, state, ck, ONCE)
+        return LS.start_language_file_counts(stream, state, ck, trigger=ONCE)
+
+    _run_batches(spark, batches, EVENT_SCHEMA, scratch, start)
+    assert bag(late_lines(spark, state).collect()) == bag([late[:4]] * 2)
+    if job == "language counts":
+        found = LS.language_file_counts_result(spark, state).collect()
+        assert bag(found) == bag([("/l/a", "a", 1), ("/l/b", "b", 1)])
