@@ -36,6 +36,9 @@ from repolens.functions import logs as L
 # work; larger files are split into several.
 DEFAULT_CHUNK_LINES = 1 << 16
 
+# The file's name depends on its path only; it is carried along as part of the key.
+CHUNK_KEY = ["file_path", "file_name", "chunk"]
+
 
 def classify_log_lines(logs: DataFrame) -> DataFrame:
     """Flag every log line as BEGIN / ISSUES / DONE and capture its fields.
@@ -57,13 +60,20 @@ def classify_log_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def _rule_lines(logs: DataFrame, all_lines: bool) -> DataFrame:
-    """Classified lines: only those that can match a pattern, or all of them."""
+def _rule_lines(logs: DataFrame, all_lines: bool, chunk_lines: int) -> DataFrame:
+    """Classified lines: only those that can match a pattern, or all of them.
+
+    Lines are dealt to tasks by file and chunk before they are classified. So
+    whatever a caller reads of them later, all parts of its plan need the same
+    columns of this shuffle, and Spark runs it once.
+    """
     line = F.col("line")
-    candidates = logs if all_lines else logs.where(line.contains(L.RULE_LINE_MARKER))
-    return candidates.select(
-        "file_path",
-        "file_name",
+    rule_line = line.contains(L.RULE_LINE_MARKER)
+    candidates = logs.withColumn("line", F.when(rule_line, line)) if all_lines else logs.where(rule_line)
+    chunk = F.coalesce(F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"), F.lit(0).cast("long"))
+    dealt = candidates.select("file_path", "file_name", "line_no", "line", chunk.alias("chunk"))
+    return dealt.repartition(*CHUNK_KEY).select(
+        *CHUNK_KEY,
         "line_no",
         "line",
         L.is_begin(line).alias("b"),
@@ -89,15 +99,16 @@ def scan_rule_lines(
     """Run the rule-run machine over every rule line of every log file.
 
     Lines without '[INFO] rule:' never change the state, so by default they
-    are dropped at the scan; ``all_lines`` keeps them (and null lines) for
+    are dropped at the scan; ``all_lines`` keeps them, without their text, for
     callers that report every line read inside a run.
 
     Lines are ordered by ``line_no`` within a file.
 
     Returns one row per scanned line with its captures and:
     ``inside_before`` (a run was open before the line), ``opens`` (the line
-    opens a run), ``closes`` (it closes one) and ``block_no`` (runs opened so
-    far in its file, this one included).
+    opens a run), ``closes`` (it closes one), ``block_no`` (runs opened so
+    far in its file, this one included) and ``file_bad_numbers`` (lines of its
+    file that were consumed with an unreadable number).
 
     With ``with_run_fields`` every row also carries the fields of the run it
     belongs to, as far as read: ``run_rule_id`` and ``run_entry_text`` from
@@ -108,21 +119,11 @@ def scan_rule_lines(
     finished run without any grouping. ``with_times`` adds
     ``run_opened_text``, the start of the opening line, which holds its time.
     """
-    rows = (
-        _rule_lines(logs, all_lines)
-        .withColumn(
-            "chunk",
-            F.coalesce(F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"), F.lit(0).cast("long")),
-        )
-    )
+    rows = _rule_lines(logs, all_lines, chunk_lines)
     toggle = F.col("b") & F.col("d")
     anchor = F.col("b") != F.col("d")
 
-    # Chunks are keyed with the file's name too (it depends on the path only),
-    # so the summary branch reads exactly what the line branch reads and
-    # Spark can reuse one scan and one shuffle for both.
-    chunk_key = ["file_path", "file_name", "chunk"]
-    in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
+    in_chunk = Window.partitionBy(*CHUNK_KEY).orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Each select below is one Window operator: the window functions in it
@@ -152,9 +153,11 @@ def scan_rule_lines(
     local = local.select(
         "*", *[(F.col("b") & ~F.col(f"before{s0}")).alias(f"opens{s0}") for s0 in (0, 1)]
     )
+    bad = {s0: _bad_field(F.col(f"opens{s0}"), F.col(f"before{s0}") & F.col("s")) for s0 in (0, 1)}
     local = level(
         local,
         **{f"run{s0}": F.sum(F.col(f"opens{s0}").cast("long")).over(running) for s0 in (0, 1)},
+        **{f"bad{s0}": F.count_if(bad[s0].isNotNull()).over(running) for s0 in (0, 1)},
     )
 
     run_fields = []
@@ -182,11 +185,13 @@ def scan_rule_lines(
     # (toggles, last anchor, runs opened, latest run and issue), so the
     # summary is that row: no grouping is needed.
     summary = local.where(F.col("is_last")).select(
-        *chunk_key,
+        *CHUNK_KEY,
         F.col("t").cast("long").alias("chunk_toggles"),
         F.col("a").alias("chunk_anchor"),
         F.col("run0").alias("chunk_opens0"),
         F.col("run1").alias("chunk_opens1"),
+        "bad0",
+        "bad1",
         *run_fields,
     )
     per_file = Window.partitionBy("file_path", "file_name").orderBy("chunk")
@@ -220,7 +225,9 @@ def scan_rule_lines(
         return F.when(F.col("state_in"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
     carried = carried.withColumn("last_chunk", F.lead(F.lit(1)).over(per_file).isNull())
-    carried_cols = [*chunk_key, "state_in", "opens_before", "last_chunk"]
+    whole_file = Window.partitionBy("file_path", "file_name")
+    carried = carried.withColumn("bad_numbers", F.sum(pick("bad")).over(whole_file))
+    carried_cols = [*CHUNK_KEY, "state_in", "opens_before", "last_chunk", "bad_numbers"]
     if with_run_fields:
         # The run open at a chunk's end and its latest issue, numbered in
         # the file, carried to the following chunks.
@@ -248,7 +255,7 @@ def scan_rule_lines(
         carried_cols += ["open_before", "issue_before"]
     carried = carried.select(*carried_cols)
 
-    joined = local.join(carried, chunk_key)
+    joined = local.join(carried, CHUNK_KEY)
 
     extra = []
     if with_run_fields:
@@ -289,16 +296,22 @@ def scan_rule_lines(
         pick("opens").alias("opens"),
         (pick("before") & F.col("d")).alias("closes"),
         (F.col("opens_before") + pick("run")).alias("block_no"),
+        F.col("bad_numbers").alias("file_bad_numbers"),
         *extra,
     )
 
 
+def _bad_field(opens: Column, reads_issues: Column) -> Column:
+    """Name of the unreadable number in a line that opens a run or is read for issues, else null."""
+    bad_begin = opens & L.is_bad_number(F.col("begin_number"))
+    bad_issues = reads_issues & L.is_bad_number(F.col("issues_number"))
+    return F.when(bad_begin, F.lit("entrypoints")).when(bad_issues, F.lit("issues"))
+
+
 def _consumed_bad_number() -> tuple[Column, Column]:
     """(field, number) of a consumed line's unreadable number, else nulls."""
-    bad_begin = F.col("opens") & L.is_bad_number(F.col("begin_number"))
-    bad_issues = F.col("inside_before") & F.col("is_issues") & L.is_bad_number(F.col("issues_number"))
-    field = F.when(bad_begin, F.lit("entrypoints")).when(bad_issues, F.lit("issues"))
-    number = F.when(bad_begin, F.col("begin_number")).when(bad_issues, F.col("issues_number"))
+    field = _bad_field(F.col("opens"), F.col("inside_before") & F.col("is_issues"))
+    number = F.when(field == "entrypoints", F.col("begin_number")).when(field == "issues", F.col("issues_number"))
     return field, number
 
 

@@ -89,9 +89,7 @@ def rule_log_stats_quarantined(
     aside (see :func:`quarantined_log_files`) instead.
     """
     scanned = R.scan_rule_lines(logs, chunk_lines, with_run_fields=True)
-    bad_files = R.number_errors(scanned).select("file_path").distinct()
-    good = scanned.join(bad_files, "file_path", "left_anti")
-    return R.closed_rule_runs(good, fail_on_bad_number=False)
+    return R.closed_rule_runs(scanned.where("file_bad_numbers = 0"), fail_on_bad_number=False)
 
 
 def _log_projects(logs: DataFrame) -> DataFrame:

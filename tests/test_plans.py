@@ -48,9 +48,21 @@ def test_marker_table_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_rule_parser_reads_and_shuffles_the_lines_once(spark, sf001):
-    df = Q.rule_log_stats(spark, sf001)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rule_log_stats",
+        "rule_log_stats_quarantined",
+        "log_number_errors",
+        "stray_rule_lines",
+        "projects_without_rule_runs",
+        "assign_rule_blocks",
+    ],
+)
+def test_rule_parser_shuffles_the_lines_once(spark, sf001, name):
+    df = getattr(Q, name)(spark, sf001)
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
     # Adaptive execution reports the final plan once the query has run.
-    assert "ReusedExchange" in final or final.count("FileScan parquet") == 1
+    final = _plan(df).split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1

@@ -177,6 +177,18 @@ def test_quarantine_sets_bad_files_aside(spark):
     assert bag(GJ.quarantined_log_files(logs).collect()) == bag([("/q/bad.log", 1)])
 
 
+def test_a_bad_number_sets_aside_runs_far_before_and_after_it(spark):
+    run = [f"{AT} S1, entrypoints: 1", f"{AT} S1, issues: 2", f"{AT} done"]
+    files = {
+        "/q/late.log": [*run, f"{AT} S2, entrypoints: 1", f"{AT} S2, issues: ", f"{AT} done", *run],
+        # Not consumed, so it does no harm: no run is open there.
+        "/q/stray.log": [f"{AT} S2, issues: ", *run],
+    }
+    for chunk_lines in (1, 2, 5, 100):
+        rows = GJ.rule_log_stats_quarantined(log_frame(spark, files), chunk_lines).collect()
+        assert bag(rows) == bag([("stray.log", "S1", 1, 2)])
+
+
 def test_same_project_name_in_two_folders_stays_apart(spark):
     files = {"/d1/p.log": [f"{AT} S1, entrypoints: 1"], "/d2/p.log": [f"{AT} S1 done"]}
     assert GJ.rule_log_stats(log_frame(spark, files)).count() == 0
