@@ -65,8 +65,7 @@ def language_file_counts(
 ) -> str:
     """Per listing file, its ``suffix`` entries as lines 'repo-a: 2'.
 
-    Files are read whole, so one that fails mid-read is dropped entirely
-    instead of being counted short.
+    A damaged file is dropped entirely instead of being counted short.
     """
     sinks.require_locations(input=input_glob, output=output)
     counts = LJ.suffix_counts_per_file(TF.read_whole_files(spark, input_glob), suffix)

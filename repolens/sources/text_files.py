@@ -1,11 +1,11 @@
 """Readers for raw listing and log text files.
 
 Each reader takes a path glob and returns one row per line with the file's
-full path and base name beside it. Files are split across tasks by Spark's
-text source (compressed files are read whole); nothing passes through the
-driver. ``line_no`` rises
-along each file, across its splits, so it orders a file's lines without a
-global numbering pass; its values have gaps.
+full path and base name beside it. Plain files are split across tasks by
+Spark's text source, and compressed files are read by one task each, line by
+line; nothing passes through the driver. ``line_no`` rises along each file,
+across its splits, so it orders a file's lines without a global numbering
+pass; its values have gaps.
 
 Spark's own file handling applies: names starting with '_' or '.' are
 skipped, '.zip' archives are not decompressed, and a glob matching nothing
@@ -57,6 +57,9 @@ def _reader(spark: SparkSession, tolerant: bool):
     return spark.read.option("ignoreCorruptFiles", flag).option("ignoreMissingFiles", flag)
 
 
+# Names of files that the text source decompresses.
+COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 # Row numbers count within a task, in the lower 33 bits of Spark's row id. The
 # byte at which a split starts, shifted, ranks the splits of a file above them.
 _ROW_BITS = 33
@@ -68,6 +71,39 @@ def _rising_line_no() -> Column:
     return F.shiftleft(F.col("_metadata.file_block_start"), _SPLIT_SHIFT) + row
 
 
+def _numbered(raw: DataFrame) -> DataFrame:
+    return raw.select("value", "_metadata", _rising_line_no().alias("line_no"))
+
+
+def _with_file(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
+        _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
+        _base_name(F.col("_metadata.file_path")).alias("file_name"),
+        "line_no",
+        F.make_valid_utf8("value").alias("line"),
+    )
+
+
+# Larger than any file, yet small enough for Spark to add up over many files.
+_UNSPLIT_BYTES = 1 << 42
+
+
+def _tolerant_lines(spark: SparkSession, glob: str) -> DataFrame:
+    """Text rows of all files, each up to its first damage.
+
+    A task that meets damage leaves its split, but others would go on behind it.
+    Of the compressed formats only bzip2 is split, so its files are read by a
+    session that splits none.
+    """
+    whole = spark.newSession()
+    whole.conf.set("spark.sql.files.openCostInBytes", _UNSPLIT_BYTES)
+    whole.conf.set("spark.sql.files.maxPartitionBytes", _UNSPLIT_BYTES)
+    is_bzip2 = F.endswith("_metadata.file_name", F.lit(".bz2"))
+    read = [(spark, ~is_bzip2), (whole, is_bzip2)]
+    parts = [_numbered(_reader(session, True).text(glob).where(kind)) for session, kind in read]
+    return parts[0].union(parts[1])
+
+
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """All lines of all matching files, as column ``line``, with no file identity."""
     _reject_zip(glob)
@@ -81,39 +117,25 @@ def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> Da
     the error and the job goes on; a missing file is skipped.
     """
     _reject_zip(glob)
-    raw = _reader(spark, tolerant).text(glob)
-    return raw.select(
-        _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
-        _base_name(F.col("_metadata.file_path")).alias("file_name"),
-        _rising_line_no().alias("line_no"),
-        F.make_valid_utf8("value").alias("line"),
-    )
+    return _with_file(_tolerant_lines(spark, glob) if tolerant else _numbered(_reader(spark, False).text(glob)))
 
 
-def read_whole_files(spark: SparkSession, glob: str, tolerant: bool = True) -> DataFrame:
-    """Lines of files read whole: a file that fails mid-read gives no line at all.
+def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
+    """Lines of complete files: a damaged file gives no line at all.
 
-    For jobs whose per-file result would be wrong if partial. Each file must
-    fit in one task's memory. Columns as :func:`read_file_lines`, with
-    ``line_no`` the 1-based line number.
+    For jobs whose per-file result would be wrong if partial. Only compressed
+    files can be damaged in a way that reading shows; each is read as one text,
+    of up to 2 GB. Plain files of any size are split across tasks, and one that
+    cannot be read to its end, even when retried, fails the job. Columns as
+    :func:`read_file_lines`.
     """
     _reject_zip(glob)
-    raw = _reader(spark, tolerant).text(glob, wholetext=True)
-    body = F.make_valid_utf8("value")
+    compressed = F.rlike("_metadata.file_name", F.lit(COMPRESSED_NAME))
+    plain = _reader(spark, False).text(glob).where(~compressed)
+    texts = _reader(spark, True).text(glob, wholetext=True).where(compressed)
     # Split on LF, CRLF or CR, and drop the empty piece after a final newline.
-    pieces = F.split(F.regexp_replace(body, r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
-    exploded = raw.select(
-        _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
-        _base_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.when(F.length(body) > 0, pieces).otherwise(F.array()).alias("lines"),
-    )
-    return exploded.select(
-        "file_path",
-        "file_name",
-        F.posexplode("lines").alias("pos", "line"),
-    ).select(
-        "file_path",
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
-    )
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    pieces = F.when(F.length("value") > 0, F.split(body, r"\r\n|\r|\n", -1))
+    lines = texts.select("_metadata", F.posexplode(pieces).alias("pos", "value"))
+    lines = lines.select("value", "_metadata", F.col("pos").cast("long").alias("line_no"))
+    return _with_file(_numbered(plain).union(lines))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +113,43 @@ def test_tolerant_read_keeps_lines_before_the_error(spark, scratch):
     assert 1 <= counts["broken.gz"] < 5001
 
 
+@pytest.fixture(params=[50_000, 300_000, 1 << 27])
+def split_bytes(spark, request):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_nothing_behind_a_damage_is_read_whatever_the_splits(spark, scratch, split_bytes):
+    draw = random.Random(5)
+    lines = [f"{i} {draw.random()}" for i in range(60_000)]
+    data = bytearray(bz2.compress("\n".join(lines).encode(), 1))
+    with open(f"{scratch}/whole.log.bz2", "wb") as f:
+        f.write(data)
+    # Deliberately corrupted for the test, a third of the way in.
+    for at in range(len(data) // 3, len(data) // 3 + 200):
+        data[at] ^= 0x5A
+    with open(f"{scratch}/damaged.log.bz2", "wb") as f:
+        f.write(data)
+    rows = TF.read_file_lines(spark, f"{scratch}/*").orderBy("file_name", "line_no").collect()
+    damaged = [r.line for r in rows if r.file_name == "damaged.log.bz2"]
+    assert [r.line for r in rows if r.file_name == "whole.log.bz2"] == lines
+    # The compressed block that holds the damage, of 100 kB of text, may come out garbled.
+    assert damaged[:16_000] == lines[:16_000]
+    assert len(damaged) < 25_000 and not set(damaged) & set(lines[25_000:])
+
+
+def test_large_plain_listings_are_counted_over_their_splits(spark, scratch, split_bytes):
+    root = f"{scratch}/in"
+    _write(f"{root}/large", [f"100644 blob {i:040d}\tsrc/F{i}.{'cs' if i % 3 else 'java'}" for i in range(9_000)])
+    _write(f"{root}/packed.gz", ["a.cs", "b.cs", "c.java"], gz=True)
+    _write(f"{root}/damaged.gz", [f"src/{i * 7919 % 10007}.cs" for i in range(5_000)], gz=True, truncate=2_000)
+    if split_bytes == 50_000:
+        assert TF.read_whole_files(spark, f"{root}/large").select(F.spark_partition_id()).distinct().count() > 5
+    FJ.language_file_counts(spark, f"{root}/*", f"{scratch}/out")
+    assert sorted(_read_output(spark, f"{scratch}/out")) == ["large: 6000", "packed.gz: 2"]
+
+
 def test_rule_log_job_appends_and_a_second_session_appends_again(spark, scratch):
     logs = os.path.join(scratch, "logs")
     _write(f"{logs}/2026/p1.log", [f"{AT} S1, entrypoints: 3", "noise", f"{AT} S1, issues: 2", f"{AT} S1 done"])
