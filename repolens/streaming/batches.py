@@ -57,28 +57,32 @@ def write_batch_once(
     return True
 
 
-def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """One committed attempt folder per written batch of ``root``, or per batch ``before`` one."""
+def _batch_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Number and folder of each batch of ``root``, written or not, in order."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if before is not None and int(name.removeprefix("batch=")) >= before:
-                continue
-            attempt = _committed_attempt(spark, status.getPath().toString())
-            if attempt is not None:
-                found.append(attempt)
-    return sorted(found)
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(
+        (int(f.getName().removeprefix("batch=")), f.toString()) for f in folders if f.getName().startswith("batch=")
+    )
+
+
+def committed_batches(spark: SparkSession, root: str, since: int = 0, before: int | None = None) -> list[str]:
+    """One committed attempt folder per written batch of ``root``, from batch ``since`` to the one ``before``."""
+    attempts = [
+        _committed_attempt(spark, folder)
+        for number, folder in _batch_folders(spark, root)
+        if number >= since and (before is None or number < before)
+    ]
+    return [attempt for attempt in attempts if attempt is not None]
 
 
 def read_batches(
-    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession, root: str, schema: T.StructType, since: int = 0, before: int | None = None
 ) -> DataFrame:
-    """All committed batches of ``root``, or those ``before`` one, as one frame (empty when none)."""
-    paths = committed_batches(spark, root, before)
+    """The :func:`committed_batches` of ``root`` as one frame (empty when none)."""
+    paths = committed_batches(spark, root, since, before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -99,16 +103,8 @@ def read_previous_batch(
 
     Empty (with ``schema``) when no earlier batch was written.
     """
-    fs, p = _fs(spark, root)
-    best = None
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                number = int(name[len("batch=") :])
-                if number < batch_id and (best is None or number > best):
-                    if _committed_attempt(spark, status.getPath().toString()) is not None:
-                        best = number
-    if best is None:
-        return spark.createDataFrame([], schema)
-    return read_batch(spark, root, best, schema)
+    for number, folder in reversed(_batch_folders(spark, root)):
+        attempt = _committed_attempt(spark, folder) if number < batch_id else None
+        if attempt is not None:
+            return spark.read.schema(schema).parquet(attempt)
+    return spark.createDataFrame([], schema)

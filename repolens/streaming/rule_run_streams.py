@@ -1,13 +1,13 @@
 """Streaming rule-run load and live per-rule totals.
 
 The input is a stream of log-file events (see :mod:`repolens.streaming.events`).
-Each micro-batch adds its rule lines to the rule lines of files still open
-(the "live" lines kept by the previous batch); when a file's end-of-file row
-arrives, the batch rule-run parser runs over exactly the completed files'
-lines, their closed runs are appended once to the run output, and those
-lines leave the live set. A batch therefore reads only the lines of files
-in flight, never the whole history. Runs still open at the end of a file
-are dropped; a bad consumed number fails the query, as the batch load does.
+Each micro-batch writes its own rule lines, and a short list of the files still
+open with the batch in which each began. When a file's end-of-file row arrives,
+the batch rule-run parser runs over exactly the completed files' lines, and
+their closed runs are appended once to the run output. So a line is written
+once, and read again only in batches that complete a file, which go back no
+further than to the first line of such a file. Runs still open at the end of a
+file are dropped; a bad consumed number fails the query, as the batch load does.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from repolens.sources.sinks import RULE_TABLE_SCHEMA
 from repolens.streaming.batches import read_batch, read_batches, read_previous_batch, write_batch_once
 from repolens.streaming.events import completed_files, without_late_lines
 
-LIVE_LINE_SCHEMA = T.StructType(
+RULE_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
         T.StructField("file_name", T.StringType()),
@@ -31,6 +31,9 @@ LIVE_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+OPEN_FILE_SCHEMA = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("first_batch", T.LongType())]
+)
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("ruleId", T.StringType()),
@@ -64,9 +67,15 @@ def start_rule_log_stats(
         new_lines = batch.where(~F.col("eof") & F.col("line").contains(RULE_LINE_MARKER)).select(
             "file_path", "file_name", "line_no", "line"
         )
-        live = read_previous_batch(spark, f"{state_dir}/live", batch_id, LIVE_LINE_SCHEMA)
-        lines = live.unionByName(new_lines)
+        write_batch_once(new_lines, f"{state_dir}/lines", batch_id)
+        written = read_batch(spark, f"{state_dir}/lines", batch_id, RULE_LINE_SCHEMA)
+        begun = written.select("file_path", F.lit(batch_id).cast("long").alias("first_batch"))
+        files = read_previous_batch(spark, f"{state_dir}/open", batch_id, OPEN_FILE_SCHEMA).union(begun)
+        files = files.groupBy("file_path").agg(F.min("first_batch").alias("first_batch"))
         done = completed_files(batch).select("file_path")
+        first = files.join(done, "file_path", "left_semi").agg(F.min("first_batch")).first()[0]
+        since = batch_id if first is None else first
+        lines = read_batches(spark, f"{state_dir}/lines", RULE_LINE_SCHEMA, since, before=batch_id + 1)
         runs = GJ.rule_log_stats(lines.join(done, "file_path", "left_semi"))
         write_batch_once(runs, f"{state_dir}/runs", batch_id)
         # Totals come from the committed runs of this batch, read back, so
@@ -78,8 +87,7 @@ def start_rule_log_stats(
             F.sum("issueCount").cast("long").alias("issues"),
         )
         write_batch_once(per_pair, f"{state_dir}/pairs", batch_id)
-        # The next batch starts from the lines of files still open.
-        write_batch_once(lines.join(done, "file_path", "left_anti"), f"{state_dir}/live", batch_id)
+        write_batch_once(files.join(done, "file_path", "left_anti"), f"{state_dir}/open", batch_id)
 
     writer = events.writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)

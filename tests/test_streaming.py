@@ -8,6 +8,7 @@ import pytest
 
 from repolens.streaming import listing_streams as LS
 from repolens.streaming import rule_run_streams as RS
+from repolens.streaming.batches import committed_batches
 from repolens.streaming.events import EVENT_SCHEMA, late_lines
 from tests.helpers import bag
 
@@ -73,6 +74,8 @@ def test_rule_runs_wait_for_the_end_of_file(spark, scratch):
     _run_batches(spark, batches, EVENT_SCHEMA, scratch, lambda s: RS.start_rule_log_stats(s, state, ck, ONCE))
     assert bag(RS.rule_log_stats_result(spark, state).collect()) == bag([("p.log", "S1", 2, 7)])
     assert bag(RS.rule_stats_by_rule_result(spark, state).collect()) == bag([("S1", 1, 1, 2, 7)])
+    # Each line is written by its own batch only, however long its file stays open.
+    assert [spark.read.parquet(p).count() for p in committed_batches(spark, f"{state}/lines")] == [2, 2, 0]
 
 
 def test_language_counts_emitted_once_per_complete_file(spark, scratch):
