@@ -1,7 +1,7 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
 Words are reduced to their first letters, so that inflected forms share their
-counts. Both models are bigram models with absolute discounting. As Kneser and
+counts; scripts written without spaces count letter by letter. Both models are bigram models with absolute discounting. As Kneser and
 Ney count different contexts instead of occurrences, these count different
 texts. A stem's probability after another backs off to that of the stem, and
 that to its share in all documents, which both classes have in common: what is
@@ -15,6 +15,7 @@ The labelled texts that the models learn from are a sample of at most
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 from repolens.llm.decontamination import words_of
 from repolens.llm.workspace import Workspace
 
-STEM_BYTES = 4
+STEM_LETTERS = 4
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+PARTS = re.compile(f"[{UNSPACED}]|[^{UNSPACED}]+")
 DISCOUNT = 0.75
 SAMPLE = 6_000
 #: One in so many texts of the sample sets the scale of scores and is not counted.
@@ -40,7 +44,15 @@ Unit = tuple[bytes, bytes]
 
 
 def stems_of(text: str | None) -> list[bytes]:
-    return [word[:STEM_BYTES] for word in words_of(text)]
+    """The first letters of each word, and each letter of scripts without spaces, as UTF-8."""
+    stems = []
+    for word in words_of(text):
+        if word.isascii():
+            stems.append(word[:STEM_LETTERS])
+        else:
+            parts = PARTS.findall(word.decode("utf-8"))
+            stems += [part[:STEM_LETTERS].encode("utf-8") for part in parts]
+    return stems
 
 
 def units_of(text: str | None) -> set[Unit]:

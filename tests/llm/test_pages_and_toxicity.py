@@ -7,7 +7,7 @@ from itertools import combinations
 
 import corpus_pipeline
 from repolens.llm.page_text import page_texts, shared_lines
-from repolens.llm.toxicity import toxicity, without_toxic
+from repolens.llm.toxicity import stems_of, toxicity, without_toxic
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -71,6 +71,11 @@ def _labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
 
 
+def test_stems_are_cut_by_letters_in_every_script():
+    stems = [stem.decode() for stem in stems_of("Réeuxal réelle grumphs, привет 漢字かなabcdef")]
+    assert stems == ["réeu", "réel", "grum", "прив", "漢", "字", "か", "な", "abcd"]
+
+
 def test_toxicity_is_learned_and_applies_to_other_texts(spark):
     labelled = _labelled(spark)
     docs = labelled.select("doc_id", "text").union(
