@@ -69,6 +69,7 @@ def mix_plan(
     block_size: int = 1_000_000,
     shard_size: int = 64_000_000,
     seed: int = 29,
+    row: str | None = None,
 ) -> DataFrame:
     """Rows (doc_id, source, size, source_size, target, draws), one for each row of ``docs``.
 
@@ -76,19 +77,24 @@ def mix_plan(
     ``weights`` gives the weight of a source from its rank by name, nulls last.
     ``draws`` has (shard, pass, taken) for each time the mix takes the document;
     only the one at which its source meets its target is taken in part.
-    ``block_size`` and ``shard_size`` are in the unit of ``size``.
+    ``block_size`` and ``shard_size`` are in the unit of ``size``. ``row`` names a
+    column that tells rows with equal doc_id apart; the result then has it too.
 
     The result depends on the documents and the seed alone. Documents with equal
-    doc_id are dealt to the same block. The driver holds a row for each source
+    doc_id (and text, if there is one) are dealt to the same block. The driver holds a row for each source
     and a number for each source and shard, whatever the number of documents.
     """
     work = Workspace(docs.sparkSession)
-    order = F.xxhash64("doc_id", F.lit(seed))
+    own = [row] if row else []
+    # The text spreads documents that have no doc_id.
+    told = [c for c in ("doc_id", "text") if c in docs.columns]
     sized = work.keep(
         docs.select(
+            *own,
             F.col("doc_id").cast("long"),
             "source",
             F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("size"),
+            F.xxhash64(*told, F.lit(seed)).alias("order"),
         ),
         "sized",
     )
@@ -112,7 +118,6 @@ def mix_plan(
         sized.alias("d")
         .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
         .select("d.*", "number", "source_size", "target", "passes", "blocks", "rest")
-        .withColumn("order", order)
         .withColumn("block", F.pmod("order", F.col("blocks")).cast("int"))
     )
 
@@ -162,7 +167,7 @@ def mix_plan(
     # Within a block documents are taken in random order until its part is used up.
     earlier = (
         Window.partitionBy("number", "block")
-        .orderBy(F.xxhash64("order"), "doc_id", "size")
+        .orderBy(F.xxhash64("order"), "doc_id", "size", *own)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     draws = F.expr(
@@ -173,6 +178,7 @@ def mix_plan(
         dealt.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .join(by_block, ["number", "block"], "left")
         .select(
+            *own,
             "doc_id",
             "source",
             "size",
@@ -188,17 +194,21 @@ def mixed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
 
     Texts stay whole: the one document of a source that the mix takes in part is
     there if at least half of it is taken. Documents of size 0 are never taken.
-    ``doc_id`` must identify the rows.
+    Each row is drawn for itself, also if it has no doc_id or equals another.
     """
+    # Written first, so that every later step sees the same numbers.
+    numbered = Workspace(docs.sparkSession).keep(
+        docs.withColumn("_row", F.monotonically_increasing_id()), "numbered"
+    )
     taken = (
-        mix_plan(docs, size, seed=seed, **settings)
-        .select("doc_id", "size", F.explode("draws").alias("draw"))
+        mix_plan(numbered, size, seed=seed, row="_row", **settings)
+        .select("_row", "size", F.explode("draws").alias("draw"))
         .where("2 * draw.taken >= size")
-        .select("doc_id", F.col("draw.shard").alias("_shard"), F.col("draw.pass").alias("_pass"))
+        .select("_row", F.col("draw.shard").alias("_shard"), F.col("draw.pass").alias("_pass"))
     )
-    place = F.xxhash64("doc_id", "_pass", F.lit(seed))
+    place = F.xxhash64("_row", "_pass", F.lit(seed))
     return (
-        docs.join(taken, "doc_id")
+        numbered.join(taken, "_row")
         .withColumn("_place", place)
         .repartition("_shard", F.pmod("_place", F.lit(PIECES)))
         .sortWithinPartitions("_shard", "_place")
