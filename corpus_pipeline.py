@@ -30,14 +30,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, in random order."""
+    """Documents as often as the mix of sources takes them, with their shards and random places."""
     sized = docs.withColumn("mix_words", queries.word_count("text"))
-    return mixing.mixed(sized, "mix_words").select(docs.columns)
+    return mixing.placed(sized, "mix_words").drop("mix_words")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token files and returns where in them each document lies."""
-    return queries.tokens_of(spark, docs)
+    """Writes the token files in the order of the mix and returns where in them each document lies."""
+    return queries.tokens_of(spark, docs, mixing.ORDER)
 
 
 STAGES = [

@@ -23,6 +23,8 @@ from repolens.llm.workspace import Workspace
 MOST_PASSES = 3
 #: Files over which a shard is spread, each a random part of it.
 PIECES = 16
+#: Columns of ``placed`` by which its rows lie in the order of the mix.
+ORDER = ("mix_shard", "mix_place")
 
 
 def targets(sizes: list[int], weights: list[float], most: int = MOST_PASSES) -> list[float]:
@@ -189,8 +191,8 @@ def mix_plan(
     )
 
 
-def mixed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, in random order by shard.
+def placed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, each with its shard and random place.
 
     Texts stay whole: the one document of a source that the mix takes in part is
     there if at least half of it is taken. Documents of size 0 are never taken.
@@ -204,13 +206,17 @@ def mixed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
         mix_plan(numbered, size, seed=seed, row="_row", **settings)
         .select("_row", "size", F.explode("draws").alias("draw"))
         .where("2 * draw.taken >= size")
-        .select("_row", F.col("draw.shard").alias("_shard"), F.col("draw.pass").alias("_pass"))
+        .select("_row", F.col("draw.shard").alias("mix_shard"), F.col("draw.pass").alias("_pass"))
     )
     place = F.xxhash64("_row", "_pass", F.lit(seed))
+    return numbered.join(taken, "_row").withColumn("mix_place", place).select(*docs.columns, *ORDER)
+
+
+def mixed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
+    """The rows of ``placed`` without their places, in random order by shard."""
     return (
-        numbered.join(taken, "_row")
-        .withColumn("_place", place)
-        .repartition("_shard", F.pmod("_place", F.lit(PIECES)))
-        .sortWithinPartitions("_shard", "_place")
+        placed(docs, size, seed, **settings)
+        .repartition("mix_shard", F.pmod("mix_place", F.lit(PIECES)))
+        .sortWithinPartitions(*ORDER)
         .select(docs.columns)
     )

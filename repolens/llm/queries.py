@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,10 +83,12 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens_of(spark, _table(spark, tables_dir, "documents"))
 
 
-def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def tokens_of(
+    spark: SparkSession, docs: DataFrame, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Writes token files of ``docs`` to the shared folder and reads their index back."""
     path = f"{Workspace(spark).root}/tokens"
-    token_files.write_tokens(docs, path, tokenizer_json())
+    token_files.write_tokens(docs, path, tokenizer_json(), order=order)
     return token_files.read_tokens(spark, path).select(
         "doc_id",
         "start",
@@ -147,12 +150,13 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
+    """How many words of each document a mix of all sources by weight takes, and for which shards."""
     docs = _table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("words"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["taken"])
+    shards = F.array_join(F.transform("draws", lambda d: d["shard"].cast("string")), ",")
     return mixing.mix_plan(sized, "words").select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards")
     )
 
 

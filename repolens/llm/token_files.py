@@ -1,6 +1,6 @@
 """Documents as token ids in shard files, each a run of wavelet matrices.
 
-Documents lie in ascending doc_id order. A file holds blocks of whole
+Documents lie in ascending order of doc_id, or of other columns. A file holds blocks of whole
 documents, a row each, with the ids as a wavelet matrix (``repolens.llm.wavelet``),
 so tokens can be read, counted and found without decoding a shard. The rows are
 kept in Parquet: Spark then commits files whole, also after lost executors, and
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -70,12 +71,18 @@ def encoder(tokenizer_json: str, end_id: int):
     return encode
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1) -> None:
+def write_tokens(
+    docs: DataFrame,
+    path: str,
+    tokenizer_json: str,
+    end_id: int = 1,
+    order: Sequence[str] = ("doc_id",),
+) -> None:
     """Encode ``text`` of all documents and write the shard files to ``path``.
 
-    Null texts count as empty and give the end id alone. Documents with equal
-    doc_id follow each other in the order of their texts; those without a
-    doc_id come first. Other columns are ignored.
+    Null texts count as empty and give the end id alone. Documents lie in the
+    order of the columns that ``order`` names, nulls first, and where these are
+    equal in the order of their texts. Other columns are ignored.
     """
     bits = 32
 
@@ -113,9 +120,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
             yield full()
 
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select(
+            F.col("doc_id").cast("long"), "text", *(c for c in order if c not in ("doc_id", "text"))
+        )
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
+        .select("doc_id", "text")
     )
     blocks = ordered.mapInPandas(pack, BLOCK_COLUMNS)
     blocks.write.option("compression", "zstd").parquet(path)

@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from repolens.llm.mixing import MOST_PASSES, mixed
+from repolens.llm.mixing import MOST_PASSES, mixed, placed
+from repolens.llm.queries import source_mix
 from repolens.llm.workspace import Workspace
 
 
@@ -22,6 +23,22 @@ def test_rows_without_an_id_and_repeated_rows_are_drawn_one_by_one(spark):
     assert all(found[row] == MOST_PASSES * n for row, n in Counter(rows).items())
 
 
+def test_token_files_lie_in_the_order_of_the_mix(spark, sf0001):
+    rows = [(i, f"text {i}", "ab"[i // 100], 10) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, words long")
+    work = Workspace(spark)
+    mix = work.keep(placed(docs, "words", block_size=50, shard_size=500), "mix")
+    want = [r["doc_id"] for r in sorted(mix.collect(), key=lambda r: (r["mix_shard"], r["mix_place"]))]
+    tokens = corpus_pipeline.write_tokens(spark, mix, sf0001).collect()
+    assert [r["doc_id"] for r in sorted(tokens, key=lambda r: r["start"])] == want != sorted(want)
+    assert {r["mix_shard"] for r in mix.collect()} == {0, 1, 2, 3}
+
+
+def test_source_mix_names_the_shards_of_each_document(spark, sf0001):
+    found = source_mix(spark, sf0001).collect()
+    assert all(bool(row["shards"]) == (row["taken"] > 0) for row in found)
+
+
 def test_all_stages_keep_rows_without_an_id_and_repeated_rows(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").where("text rlike '[a-z]'")
     ids = F.when(F.col("doc_id") % 5 > 0, F.col("doc_id"))
