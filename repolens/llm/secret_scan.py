@@ -28,9 +28,10 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # The least lengths stand in the pattern where a too short match could hide no other.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+# The short line at the end may be the rest of the run or what follows it.
 ENCODED = re.compile(
     r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*"
-    r"(?:\r?\n[A-Za-z0-9+/_-]+(?==))?={0,2}"
+    r"(?P<short>\r?\n[A-Za-z0-9+/_-]{1,15}(?![A-Za-z0-9+/_-]))?={0,2}"
 )
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -109,9 +110,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in ENCODED.finditer(text):
-        data = _decoded(m[0])
-        if data and is_private_key(data):
-            spans.append(("key", *m.span()))
+        for end in (m.end(), m.start("short")):
+            data = _decoded(text[m.start() : end]) if end > 0 else None
+            if data and is_private_key(data):
+                spans.append(("key", m.start(), end))
+                break
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

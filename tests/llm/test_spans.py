@@ -105,6 +105,18 @@ def test_encoded_secrets_are_reported_and_look_alikes_are_not():
     assert [text[a:b] for k, a, b in find_secrets(text) if k == "key"] == [lines, NUMBERS.hex()]
 
 
+def test_keys_are_found_whatever_the_length_of_their_last_line():
+    # Made-up keys of repeated numbers.
+    for extra in range(48):
+        numbers = [b"\0", b"\x55" * 129, *(bytes([i]) * 40 for i in range(1, 7)), b"\x07" * (40 + extra)]
+        key = base64.b64encode(_der(0x30, b"".join(_der(2, x) for x in numbers))).decode()
+        for newline in ("\n", "\r\n"):
+            lines = newline.join(key[i : i + 64] for i in range(0, len(key), 64))
+            for after in ("-----END PRIVATE KEY-----", "then", ""):
+                text = f"-----BEGIN PRIVATE KEY-----{newline}{lines}{newline}{after}"
+                assert [text[a:b] for k, a, b in find_secrets(text) if k == "key"] == [lines]
+
+
 def test_plain_secrets_keep_their_matches(spark):
     text = "secret: token: abcdefghijklmnop PASSWORD='0123456789ab' AKIAABCDEFGHIJKLMN 😀 " + "f" * 16
     texts = [None, "", text, "ſecret=abcdefghijklmnop toKen=abcdefghijklmnop"]
