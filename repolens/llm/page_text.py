@@ -32,12 +32,15 @@ INLINE = {
     "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
-# Whole words of class, id and role attributes that mark what is not main text.
+# Whole words of class, id and role attributes that mark what is not main text. On elements that
+# hold the page or its article such words tell of the layout ("has-sidebar", "comments-open").
 MARKED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsored|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|"
     r"menu|nav\w*|breadcrumbs?|comments?|social|share|related|promo\w*|popup|modal|complementary|"
     r"contentinfo|search)(?![a-z])"
 )
+HOLDERS = MAIN | {"html", "body"}
+COMMENT = {"comment", "comments", "comment-body"}
 
 
 class PageLines(HTMLParser):
@@ -66,7 +69,10 @@ class PageLines(HTMLParser):
             self._open.pop()
         _, hidden, main = self._open[-1]
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        own = tag in ASIDE or bool(marks and MARKED.search(marks))
+        if tag in HOLDERS:
+            own = tag == "article" and (dict(attrs).get("class") or "").strip().lower() in COMMENT
+        else:
+            own = tag in ASIDE or bool(marks and MARKED.search(marks))
         if tag in MAIN and not own:
             # An article is not part of a menu or advert that was left open before it.
             hidden, main = False, True

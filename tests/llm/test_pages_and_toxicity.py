@@ -6,7 +6,7 @@ import random
 from itertools import combinations
 
 import corpus_pipeline
-from repolens.llm.page_text import page_texts, shared_lines
+from repolens.llm.page_text import lines_of, page_texts, shared_lines
 from repolens.llm.toxicity import stems_of, toxicity, without_toxic
 
 
@@ -58,6 +58,16 @@ def test_page_texts(spark):
     assert page_texts(table.limit(0)).count() == 0
 
 
+def test_layout_classes_do_not_hide_a_page_or_its_article():
+    for name in ("has-sidebar", "no-sidebar", "nav-open"):
+        html = f"<html class='{name}'><body class='{name}'><div class='sidebar'>Gone</div><p>Kept</p></body></html>"
+        assert lines_of(html) == [("Kept", False)]
+    for tag in ("article", "main"):
+        assert lines_of(f"<{tag} class='post comments-open' id='share'><p>Kept</p></{tag}>") == [("Kept", True)]
+    comment = "<article class='post'>Kept<article class='comment'><p>Gone</p></article></article>"
+    assert lines_of(comment) == [("Kept", True)]
+
+
 def _labelled(spark):
     """Ordinary sentences of made-up words; toxic ones carry inflected insults."""
     draw = random.Random(8)
