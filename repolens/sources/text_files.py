@@ -2,8 +2,9 @@
 
 Each reader takes a path glob and returns one row per line with the file's
 full path and base name beside it. Plain files are split across tasks by
-Spark's text source, and compressed files are read by one task each, line by
-line; nothing passes through the driver. ``line_no`` rises along each file,
+Spark's text source, and the blocks of a bzip2 file are dealt out to tasks;
+other compressed files are read by one task each, line by line. Nothing passes
+through the driver. ``line_no`` rises along each file,
 across its splits, so it orders a file's lines without a global numbering
 pass; its values have gaps.
 
@@ -14,9 +15,13 @@ fails with PATH_NOT_FOUND.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.sources import compressed_files
+
 
 def _base_name(path: Column) -> Column:
     """Decoded base name of a file path as the text source reports it.
@@ -57,8 +62,10 @@ def _reader(spark: SparkSession, tolerant: bool):
     return spark.read.option("ignoreCorruptFiles", flag).option("ignoreMissingFiles", flag)
 
 
-# Names of files that the text source decompresses.
-COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+# Extensions of files that the text source decompresses: those that can be checked piece by piece,
+# and the others.
+STREAMED = "gz", "deflate", "bz2"
+READ_AT_ONCE = "lz4", "snappy", "zst"
 
 # Row numbers count within a task, in the lower 33 bits of Spark's row id. The
 # byte at which a split starts, shifted, ranks the splits of a file above them.
@@ -72,36 +79,35 @@ def _rising_line_no() -> Column:
 
 
 def _numbered(raw: DataFrame) -> DataFrame:
-    return raw.select("value", "_metadata", _rising_line_no().alias("line_no"))
+    return raw.select(F.col("_metadata.file_path").alias("path"), _rising_line_no().alias("line_no"), "value")
 
 
 def _with_file(numbered: DataFrame) -> DataFrame:
     return numbered.select(
-        _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
-        _base_name(F.col("_metadata.file_path")).alias("file_name"),
+        _decoded_path(F.col("path")).alias("file_path"),
+        _base_name(F.col("path")).alias("file_name"),
         "line_no",
         F.make_valid_utf8("value").alias("line"),
     )
 
 
-# Larger than any file, yet small enough for Spark to add up over many files.
-_UNSPLIT_BYTES = 1 << 42
+def _named(*extensions: str) -> Column:
+    """Whether a file's name has one of the extensions."""
+    return F.rlike("_metadata.file_name", F.lit(rf"\.({'|'.join(extensions)})$"))
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("value", F.col("value").cast("string"))
 
 
 def _tolerant_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Text rows of all files, each up to its first damage.
 
     A task that meets damage leaves its split, but others would go on behind it.
-    Of the compressed formats only bzip2 is split, so its files are read by a
-    session that splits none.
+    Of the compressed formats only bzip2 is split, so its blocks are read apart.
     """
-    whole = spark.newSession()
-    whole.conf.set("spark.sql.files.openCostInBytes", _UNSPLIT_BYTES)
-    whole.conf.set("spark.sql.files.maxPartitionBytes", _UNSPLIT_BYTES)
-    is_bzip2 = F.endswith("_metadata.file_name", F.lit(".bz2"))
-    read = [(spark, ~is_bzip2), (whole, is_bzip2)]
-    parts = [_numbered(_reader(session, True).text(glob).where(kind)) for session, kind in read]
-    return parts[0].union(parts[1])
+    others = _numbered(_reader(spark, True).text(glob).where(~_named("bz2")))
+    return others.union(_as_text(compressed_files.bzip2_lines(spark, glob)))
 
 
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
@@ -124,18 +130,28 @@ def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
     """Lines of complete files: a damaged file gives no line at all.
 
     For jobs whose per-file result would be wrong if partial. Only compressed
-    files can be damaged in a way that reading shows; each is read as one text,
-    of up to 2 GB. Plain files of any size are split across tasks, and one that
-    cannot be read to its end, even when retried, fails the job. Columns as
+    files can be damaged in a way that reading shows. They are unpacked twice,
+    piece by piece, once to tell which ones are whole; that holds for gzip,
+    deflate and bzip2 files of any size. Files of the other formats are read as
+    one text each, of up to 2 GB. Plain files are split across tasks, and one
+    that cannot be read to its end, even when retried, fails the job. Columns as
     :func:`read_file_lines`.
     """
     _reject_zip(glob)
-    compressed = F.rlike("_metadata.file_name", F.lit(COMPRESSED_NAME))
-    plain = _reader(spark, False).text(glob).where(~compressed)
-    texts = _reader(spark, True).text(glob, wholetext=True).where(compressed)
+    plain = _reader(spark, False).text(glob).where(~_named(*STREAMED, *READ_AT_ONCE))
+    parts = [_numbered(plain)]
+    for extension in STREAMED:
+        name = f".{extension}"
+        if extension == "bz2":
+            lines = compressed_files.bzip2_lines(spark, glob)
+        else:
+            lines = compressed_files.unpacked_lines(spark, glob, name)
+        whole = compressed_files.whole_files(spark, glob, name)
+        parts.append(_as_text(lines.join(whole, "path", "left_semi")))
+
+    texts = _reader(spark, True).text(glob, wholetext=True).where(_named(*READ_AT_ONCE))
     # Split on LF, CRLF or CR, and drop the empty piece after a final newline.
     body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
     pieces = F.when(F.length("value") > 0, F.split(body, r"\r\n|\r|\n", -1))
-    lines = texts.select("_metadata", F.posexplode(pieces).alias("pos", "value"))
-    lines = lines.select("value", "_metadata", F.col("pos").cast("long").alias("line_no"))
-    return _with_file(_numbered(plain).union(lines))
+    lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(pieces).alias("line_no", "value"))
+    return _with_file(functools.reduce(DataFrame.union, [*parts, lines]))
