@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.functions.globs import glob_to_regex
 from repolens.functions.markers import equals_ignore_case
 from repolens.functions.text import entry_path, extension
 from repolens.operators import aggregates as A
@@ -467,45 +468,6 @@ def shared_repository_names(source_files: DataFrame) -> DataFrame:
 # --- file matching -------------------------------------------------------------
 
 
-def glob_to_regex(glob: str) -> str:
-    """Translate a path glob into an anchored regex.
-
-    '*' matches any run of characters except '/', '?' one such character,
-    '[...]' (or '[!...]') one character of a set, '{a,b}' either alternative;
-    everything else matches itself.
-    """
-    out: list[str] = []
-    i, depth = 0, 0
-    while i < len(glob):
-        c = glob[i]
-        if c == "*":
-            out.append("[^/]*")
-        elif c == "?":
-            out.append("[^/]")
-        elif c == "[":
-            end = glob.find("]", i + 2)
-            if end < 0:
-                out.append(re.escape(c))
-            else:
-                body = glob[i + 1 : end]
-                if body.startswith("!"):
-                    body = "^" + body[1:]
-                out.append("[" + re.sub(r"[\[\]&\\]", r"\\\g<0>", body) + "]")
-                i = end
-        elif c == "{" and glob.find("}", i) > 0:
-            depth += 1
-            out.append("(?:")
-        elif c == "}" and depth:
-            depth -= 1
-            out.append(")")
-        elif c == "," and depth:
-            out.append("|")
-        else:
-            out.append(re.escape(c))
-        i += 1
-    return "\\A" + "".join(out) + "\\z"
-
-
 def match_files(source_files: DataFrame, glob: str = "/data/listings/*/*") -> DataFrame:
     """Files of the inventory whose full path matches ``glob``; fails on no match."""
     matched = source_files.where(F.col("file_path").rlike(glob_to_regex(glob))).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from repolens.functions.globs import glob_to_regex
 from repolens.plans import listing_jobs as LJ
 from tests.helpers import bag, listing_frame
 
@@ -155,7 +156,7 @@ def test_marker_table_join_matches_listed_markers(spark):
 
 
 def test_glob_translation():
-    rx = LJ.glob_to_regex("/data/{listings,logs}/*/a?[bc].txt")
+    rx = glob_to_regex("/data/{listings,logs}/*/a?[bc].txt")
     import re
 
     pattern = re.compile(rx.replace("\\A", "^").replace("\\z", "$"))
@@ -201,4 +202,4 @@ def test_any_suffix_tells_a_language_once_per_entry(spark, source_files):
 )
 def test_glob_characters_match_themselves(spark, glob, path, matches):
     table = spark.createDataFrame([(path,)], "file_path string")
-    assert table.where(table["file_path"].rlike(LJ.glob_to_regex(glob))).count() == matches
+    assert table.where(table["file_path"].rlike(glob_to_regex(glob))).count() == matches
