@@ -10,11 +10,14 @@ reads and writes them wherever the cluster keeps its data.
 from __future__ import annotations
 
 import functools
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +26,12 @@ from repolens.llm.wavelet import WaveletMatrix
 from repolens.llm.word_memory import WordMemory
 
 BLOCK_TOKENS = 1 << 19
-MARKS = (b".", b",")
+#: Words that are encoded together.
+JOINED_WORDS = 1000
+#: Characters of the texts whose different words are looked up together.
+ENCODED_CHARACTERS = 1 << 23
+#: Characters that can end a word and are no letters, digits or parts of a special token's name.
+MARKS = b"!#$%&*+,-./:;=?@^_~()[]{}"
 BLOCK_COLUMNS = (
     "part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 )
@@ -38,35 +46,82 @@ def _tokenizer(tokenizer_json: str):
     return Tokenizer.from_str(tokenizer_json)
 
 
+def slices(texts: list[str | None], size: int) -> Iterator[slice]:
+    """Slices of a list, each of texts with about ``size`` characters or of a single longer one."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        if i > start and held + len(text or "") > size:
+            yield slice(start, i)
+            start, held = i, 0
+        held += len(text or "")
+    yield slice(start, len(texts))
+
+
 def encoder(tokenizer_json: str, end_id: int):
     """A function from texts to id arrays, each with ``end_id`` appended.
 
     The tokenizer must drop white space and encode each run of letters and each
     run of punctuation on its own. So the ids of words can be remembered, and
-    those of a word before a full stop or comma are its own and the mark's.
+    those of a word before punctuation marks are its own and the marks'.
     """
     tokenizer = _tokenizer(tokenizer_json)
     kind = np.uint16 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
     end = kind(end_id).tobytes()
     ignores_case = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
 
+    suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends_word[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
+
+    def encoded(texts: list[str]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, kind) for x in found]
+
     def ids_of(words: list[bytes]) -> list[bytes]:
         texts = [word.decode("utf-8") for word in words]
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, kind).tobytes() for x in found]
+        # A word of letters alone ends with the first piece that ends a word, so many can be encoded
+        # as one text. Where letters turn into something else, the number of ends tells.
+        plain = [i for i, text in enumerate(texts) if suffix and text.isalpha()]
+        results: list[bytes | None] = [None] * len(texts)
+        runs = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        for run, ids in zip(runs, encoded([" ".join([texts[i] for i in run]) for run in runs]), strict=True):
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) == len(run):
+                data = ids.tobytes()
+                for i, start, end in zip(run, [0, *ends], ends, strict=False):
+                    results[i] = data[start:end]
+        rest = [i for i, result in enumerate(results) if result is None]
+        for i, ids in zip(rest, encoded([texts[i] for i in rest]), strict=True):
+            results[i] = ids.tobytes()
+        return results
 
     def halves(word: bytes) -> tuple[bytes, bytes]:
-        mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalpha() else b""
-        stem = word[:-1] if mark else word
-        # A special token's name counts only as it is written.
-        return (stem.lower() if ignores_case and b"<" not in stem else stem), mark
+        stem = word.rstrip(MARKS)
+        return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, b"")
 
     memory = WordMemory.shared(("ids", tokenizer_json), lambda: WordMemory(ids_of, halves))
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
-        words = [text.encode("utf-8").split() if text else [] for text in texts]
-        known = memory.lookup(words)
-        return [np.frombuffer(b"".join([*map(known, x), end]), kind) for x in words]
+        plain = pa.array([text or "" for text in texts], pa.large_string())
+        if ignores_case:
+            # A special token's name counts only as it is written.
+            plain = pc.if_else(pc.match_substring(plain, "<"), plain, pc.ascii_lower(plain))
+        words = pc.ascii_split_whitespace(plain)
+        each = words.flatten().dictionary_encode()
+        ids = [*memory.results(each.dictionary.cast(pa.large_binary()).to_pylist()), end]
+        # Every text is a row of numbers into ids, with that of the end behind it.
+        behind = np.cumsum(words.value_lengths().to_numpy())
+        order = np.insert(each.indices.to_numpy(), behind, len(ids) - 1)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // kind().itemsize
+        starts = np.cumsum(sizes) - sizes
+        taken = sizes[order]
+        before = np.cumsum(taken) - taken
+        index = np.int32 if taken.sum() < 1 << 31 else np.int64
+        places = np.repeat((starts[order] - before).astype(index), taken)
+        places += np.arange(len(places), dtype=index)
+        found = np.frombuffer(b"".join(ids), kind)[places]
+        return np.split(found, before[behind + np.arange(len(texts))][:-1] + 1)
 
     return encode
 
@@ -107,9 +162,9 @@ def write_tokens(
 
         for batch in batches:
             keys = [None if pd.isna(x) else int(x) for x in batch["doc_id"]]
-            for at in range(0, len(batch), 256):
-                encoded = encode(batch["text"].iloc[at : at + 256].tolist())
-                for doc_id, ids in zip(keys[at : at + 256], encoded, strict=True):
+            texts = batch["text"].tolist()
+            for some in slices(texts, ENCODED_CHARACTERS):
+                for doc_id, ids in zip(keys[some], encode(texts[some]), strict=True):
                     if size and size + len(ids) > BLOCK_TOKENS:
                         yield full()
                         doc_ids, parts, size, block = [], [], 0, block + 1
