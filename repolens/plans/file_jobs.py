@@ -136,9 +136,12 @@ def upsert_rule_stats(spark: SparkSession, logs: DataFrame, table_root: str) ->
     new contents.
     """
     sinks.require_locations(table=table_root)
-    current = sinks.read_snapshot_table(spark, table_root, sinks.RULE_TABLE_SCHEMA)
-    updated = GJ.rule_stats_upsert(current, logs, GJ.rule_log_stats(logs))
-    path = sinks.replace_snapshot_table(spark, table_root, updated)
+    path = sinks.update_snapshot_table(
+        spark,
+        table_root,
+        sinks.RULE_TABLE_SCHEMA,
+        lambda current: GJ.rule_stats_upsert(current, logs, GJ.rule_log_stats(logs)),
+    )
     return spark.read.schema(sinks.RULE_TABLE_SCHEMA).parquet(path)
 
 
@@ -152,7 +155,11 @@ def refresh_build_system_index(
     the distinct ``tag, repository_id`` of the new index.
     """
     sinks.require_locations(index=index_root)
-    current = sinks.read_snapshot_table(spark, index_root, CJ.INDEX_SCHEMA)
-    updated = CJ.refreshed_index(current, CJ.index_rows(lines, source_files, marker_files))
-    path = sinks.replace_snapshot_table(spark, index_root, updated, partition_by=["tag"])
+    path = sinks.update_snapshot_table(
+        spark,
+        index_root,
+        CJ.INDEX_SCHEMA,
+        lambda current: CJ.refreshed_index(current, CJ.index_rows(lines, source_files, marker_files)),
+        partition_by=["tag"],
+    )
     return CJ.indexed_repositories(spark.read.schema(CJ.INDEX_SCHEMA).parquet(path))

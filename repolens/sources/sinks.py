@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolens.sources.commit_log import CommitLog
+
 # The rule-run table's columns, in table order.
 RULE_TABLE_SCHEMA = T.StructType(
     [
@@ -135,44 +137,18 @@ def append_rule_rows(spark: SparkSession, rows: DataFrame, table: str, location:
 
 # --- snapshot tables with an atomic switch ---------------------------------
 #
-# A snapshot table is a folder of complete parquet snapshots plus numbered
-# pointer files ``_CURRENT-<n>``; the highest number names the live snapshot.
-# A new pointer is created under a temporary name and renamed into place, and
-# renaming onto a fresh name is atomic, so readers see the old or the new
-# snapshot, never a mix. Two writers racing for the same number: one rename
-# fails and that writer raises.
+# A snapshot table is a folder of complete parquet snapshots and a log whose
+# last entry names the live one. Readers see the old or the new snapshot, never
+# a mix. Of two writers that started from the same snapshot only one can add the
+# next entry; the other computes its rows again from what is now current.
 
 _POINTER = "_CURRENT-"
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p, jvm = _hadoop_fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _pointers(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    fs, p, _ = _hadoop_fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(_POINTER) and name[len(_POINTER) :].isdigit():
-            found.append((int(name[len(_POINTER) :]), status.getPath().toString()))
-    return sorted(found)
-
-
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the snapshot a snapshot table currently points to, if any."""
-    pointers = _pointers(spark, root)
-    if not pointers:
-        return None
-    return f"{root}/{_read_text(spark, pointers[-1][1])}"
+    entries = CommitLog(spark, root, _POINTER).entries()
+    return f"{root}/{entries[-1][1]}" if entries else None
 
 
 def read_snapshot_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -183,25 +159,40 @@ def read_snapshot_table(spark: SparkSession, root: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_snapshot_table(
-    spark: SparkSession, root: str, rows: DataFrame, partition_by: Iterable[str] = ()
+def update_snapshot_table(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    update: Callable[[DataFrame], DataFrame],
+    partition_by: Iterable[str] = (),
+    attempts: int = 5,
 ) -> str:
-    """Write ``rows`` as a new snapshot and switch the table to it atomically.
+    """Write ``update`` of the current rows as a new snapshot and switch the table to it.
 
-    ``partition_by`` names columns whose values each get a folder of their own. Old snapshots stay in place for readers still holding them.
+    If another writer switched the table in the meantime, its rows are updated
+    instead, so no writer's change is lost; that is tried ``attempts`` times.
+    ``partition_by`` names columns whose values each get a folder of their own.
+    Old snapshots stay in place for readers still holding them. Returns the
+    path of the new snapshot.
     """
-    pointers = _pointers(spark, root)
-    number = pointers[-1][0] + 1 if pointers else 1
-    name = f"snapshot-{number:012d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{name}")
-    fs, pending, jvm = _hadoop_fs(spark, f"{root}/.pointer-{uuid.uuid4().hex}")
-    out = fs.create(pending, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{root}/{_POINTER}{number:012d}")
-    if not fs.rename(pending, target):
-        fs.delete(pending, False)
-        raise OSError(f"another writer switched {root} first; retry the load")
-    return f"{root}/{name}"
+    log = CommitLog(spark, root, _POINTER)
+    for _ in range(attempts):
+        entries = log.entries()
+        number = entries[-1][0] + 1 if entries else 1
+        if entries:
+            current = spark.read.schema(schema).parquet(f"{root}/{entries[-1][1]}")
+        else:
+            current = spark.createDataFrame([], schema)
+        name = f"snapshot-{number:012d}-{uuid.uuid4().hex[:8]}"
+        rows = update(current)
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{name}")
+        if log.add(number, name):
+            return f"{root}/{name}"
+    raise OSError(f"other writers switched {root} {attempts} times; retry the load")
+
+
+def replace_snapshot_table(
+    spark: SparkSession, root: str, rows: DataFrame, partition_by: Iterable[str] = ()
+) -> str:
+    """Switch a snapshot table to ``rows``, whatever it held before."""
+    return update_snapshot_table(spark, root, rows.schema, lambda _: rows, partition_by)
