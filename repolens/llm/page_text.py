@@ -4,15 +4,17 @@ Markup that is never main text (menus, headers, footers, forms, scripts and
 the like) goes first. Pages of a host are then put in the order of their paths,
 because neighbours there are usually made from one template. The text lines of
 a page and its neighbour are aligned by their longest common subsequence, and
-shared lines are deleted. Lines inside an article or main element are the
-page's own by its markup and stay, also where two pages carry the same article.
+shared lines are deleted. Lines inside an article element are the page's own by
+its markup and stay, also where two pages carry the same article.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import deque
 from html.parser import HTMLParser
+from itertools import zip_longest
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -29,54 +31,97 @@ VOID = {
 }
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
-    "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
-    "sup", "time", "tt", "u", "var", "wbr",
+    "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "script", "small", "span", "strike", "strong",
+    "style", "sub", "sup", "svg", "template", "time", "tt", "u", "var", "wbr",
 }
-# Whole words of class, id and role attributes that mark what is not main text. On elements that
-# hold the page or its article such words tell of the layout ("has-sidebar", "comments-open").
+# Names of classes and roles, and of ids of plain containers, that mark what is not main text. A
+# name counts as a whole, so "has-sidebar" and "related-work" do not.
+_NAMES = (
+    r"ads?|advert\w*|sponsored|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav(bar|igation)?|"
+    r"breadcrumbs?|comments?|social|share|sharing|related|promo\w*|popup|modal|complementary|contentinfo|search"
+)
 MARKED = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsored|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|"
-    r"menu|nav\w*|breadcrumbs?|comments?|social|share|related|promo\w*|popup|modal|complementary|"
-    r"contentinfo|search)(?![a-z])"
+    rf"((site|page|main|top|left|right|user|post|article|cookie|social)[-_]+)?({_NAMES})"
+    rf"([-_]+({_NAMES}|area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts?|section|widget|wrapper))*"
 )
+CONTAINERS = {"div", "ul", "ol"}
 HOLDERS = MAIN | {"html", "body"}
 COMMENT = {"comment", "comments", "comment-body"}
+# Elements that end where one of their kind begins, unless one of the second set lies between them.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "option": ({"option"}, {"select"}),
+}
+# A paragraph ends where any other block begins.
+PARAGRAPH = ({"p"}, {"table", "button", "object"} | MAIN)
+#: Marked elements are no main text only if they leave one part in so many of the page's text.
+LEAST_LEFT = 10
+
+#: A page of whose text less than one part in so many is left beside another one is its near copy.
+COPIED = 4
+#: Pages before and after one among which a page to compare it with is looked for.
+NEIGHBOURS = 8
+
+Line = tuple[str, bool]
 
 
 class PageLines(HTMLParser):
-    """Collects (line, is_main) for each text block outside of ASIDE and MARKED elements."""
+    """Collects (line, is_main, marks) for each text block outside of ASIDE elements.
+
+    ``is_main`` is None, "main" or "article"; ``marks`` numbers the MARKED elements around the block.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.lines: list[tuple[str, str | None, tuple[int, ...]]] = []
+        # Open elements: tag, whether their text is dropped, is_main and marks.
+        self._open: list[tuple[str, bool, str | None, tuple[int, ...]]] = [("", False, None, ())]
         self._text: list[str] = []
+        self._marks = 0
 
     def flush(self) -> None:
         line = " ".join("".join(self._text).split())
         if line:
-            self.lines.append((line, self._open[-1][2]))
+            self.lines.append((line, *self._open[-1][2:]))
         self._text = []
 
+    def _end_open(self, kinds: set[str], borders: set[str]) -> None:
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i][0] in borders:
+                return
+            if self._open[i][0] in kinds:
+                del self._open[i:]
+                return
+
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag not in INLINE:
             self.flush()
+            if tag not in VOID or tag == "hr":
+                self._end_open(*PARAGRAPH)
         elif tag == "br":
             self._text.append(" ")
         if tag in VOID:
             return
-        if tag == "p" and self._open[-1][0] == "p":
-            self._open.pop()
-        _, hidden, main = self._open[-1]
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if tag in HOLDERS:
-            own = tag == "article" and (dict(attrs).get("class") or "").strip().lower() in COMMENT
-        else:
-            own = tag in ASIDE or bool(marks and MARKED.search(marks))
-        if tag in MAIN and not own:
+        if tag in ENDS:
+            self._end_open(*ENDS[tag])
+        _, hidden, main, marks = self._open[-1]
+        given = {k: (v or "").lower().split() for k, v in attrs}
+        names = given.get("class", []) + given.get("role", []) + (given.get("id", []) if tag in CONTAINERS else [])
+        comment = tag == "article" and bool(COMMENT & set(given.get("class", [])))
+        if comment or tag not in HOLDERS and any(map(MARKED.fullmatch, names)):
+            self._marks += 1
+            marks += (self._marks,)
+        elif tag in MAIN:
             # An article is not part of a menu or advert that was left open before it.
-            hidden, main = False, True
-        self._open.append((tag, hidden or own, main))
+            hidden, main, marks = False, "article" if "article" in (tag, main) else "main", () if not main else marks
+        # An article's own header holds its title.
+        own = tag in ASIDE and not (tag == "header" and main == "article")
+        self._open.append((tag, hidden or own, main, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -91,13 +136,30 @@ class PageLines(HTMLParser):
             self._text.append(data)
 
 
-def lines_of(html: str | None) -> list[tuple[str, bool]]:
-    """Text lines of a page in order, and whether each lies in its article."""
+def lines_of(html: str | None) -> list[Line]:
+    """Lines in order that may be main text, and whether each lies in an article.
+
+    With an article or main element, these are the lines in it. A marked
+    element that holds nearly all text is the page's frame, and its mark is ignored.
+    """
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.lines
+    lines = parser.lines
+    if any(main for _, main, marks in lines if not marks):
+        lines = [line for line in lines if line[1]]
+    ignored: set[int] = set()
+    size = sum(len(text) for text, _, _ in lines)
+    while True:
+        left = [line for line in lines if ignored.issuperset(line[2])]
+        if LEAST_LEFT * sum(len(text) for text, _, _ in left) >= size:
+            return [(text, main == "article") for text, main, _ in left]
+        held: dict[int, int] = {}
+        for text, _, marks in lines:
+            for mark in set(marks) - ignored:
+                held[mark] = held.get(mark, 0) + len(text)
+        ignored.add(max(held, key=lambda mark: (held[mark], -mark)))
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -123,19 +185,20 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
+def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """A page's main lines, joined by empty lines.
 
-    Of the neighbours the first that is no copy of the page is compared.
+    Of the neighbours, nearest first, the first one that is no near copy of the
+    page is compared. What both share goes, except for lines of an article.
     """
-    if any(main for _, main in lines):
-        return "\n\n".join(line for line, main in lines if main)
     own = [line for line, _ in lines]
+    size = sum(map(len, own))
     for other in neighbours:
-        shared = shared_lines(own, [line for line, _ in other])
-        if len(shared) < len(own):
-            own = [line for i, line in enumerate(own) if i not in shared]
+        if all(article for _, article in lines):
             break
+        shared = shared_lines(own, [line for line, _ in other])
+        if COPIED * sum(len(own[i]) for i in shared) <= (COPIED - 1) * size:
+            return "\n\n".join(line for i, (line, article) in enumerate(lines) if article or i not in shared)
     return "\n\n".join(own)
 
 
@@ -151,8 +214,9 @@ def address(url: str | None) -> tuple[str, str]:
 def page_texts(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text), one for each row of ``pages``.
 
-    Pages without a host, and pages that have no neighbour, are compared with
-    none. Null and empty pages have an empty text. Other columns are ignored.
+    A page is compared with the nearest of up to ``NEIGHBOURS`` pages on each
+    side that is no near copy of it. Pages without a host, and pages that have
+    no such neighbour in their partition, are compared with none. Null and empty pages have an empty text. Other columns are ignored.
     """
     columns = ["page_id", "url", "html"]
 
@@ -162,24 +226,25 @@ def page_texts(pages: DataFrame) -> DataFrame:
             yield batch.assign(host=[x[0] for x in found], path=[x[1] for x in found])
 
     def extract(batches):
-        # The page before, and the page in hand, which waits for the one after it.
-        before = held = None
+        # Pages of one host: those that are done, and those that wait for the ones behind them.
+        done: deque = deque(maxlen=NEIGHBOURS)
+        waiting: deque = deque()
 
-        def finished(after) -> tuple:
-            page_id, url, host, lines = held
-            near = [x[3] for x in (before, after) if host and x and x[2] == host]
+        def finished() -> tuple:
+            page_id, url, host, lines = waiting.popleft()
+            both = zip_longest(reversed(done), list(waiting)[:NEIGHBOURS])
+            near = [page[3] for pair in both for page in pair if page and host and page[2] == host]
+            done.append((page_id, url, host, lines))
             return page_id, url, main_text(lines, near)
 
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                page = (row.page_id, row.url, row.host, lines_of(row.html))
-                if held:
-                    rows.append(finished(page))
-                before, held = held, page
+                waiting.append((row.page_id, row.url, row.host, lines_of(row.html)))
+                if len(waiting) > NEIGHBOURS:
+                    rows.append(finished())
             yield pd.DataFrame(rows, columns=["page_id", "url", "text"])
-        if held:
-            yield pd.DataFrame([finished(None)], columns=["page_id", "url", "text"])
+        yield pd.DataFrame([finished() for _ in range(len(waiting))], columns=["page_id", "url", "text"])
 
     chosen = pages.select(*columns)
     placed = chosen.select("*", F.lit("").alias("host"), F.lit("").alias("path"))

@@ -63,11 +63,38 @@ def test_layout_classes_do_not_hide_a_page_or_its_article():
         html = f"<html class='{name}'><body class='{name}'><div class='sidebar'>Gone</div><p>Kept</p></body></html>"
         assert lines_of(html) == [("Kept", False)]
     for tag in ("article", "main"):
-        assert lines_of(f"<{tag} class='post comments-open' id='share'><p>Kept</p></{tag}>") == [("Kept", True)]
+        kept = [("Kept", tag == "article")]
+        assert lines_of(f"<{tag} class='post comments-open' id='share'><p>Kept</p></{tag}>") == kept
     comment = "<article class='post'>Kept<article class='comment'><p>Gone</p></article></article>"
     assert lines_of(comment) == [("Kept", True)]
 
 
+def test_ordinary_markup_loses_no_text():
+    """What site generators write: ids of headings, layout classes and elements that are never closed."""
+    words = "Some words that fill the page."
+    pages = {
+        f"<article><section id='search'><h2 id='related-work'>Search</h2><p>{words}</section></article>": ["Search", words],
+        f"<div class='has-sidebar'><p>{words}</p><div class='sidebar'>Gone</div></div>": [words],
+        f"<div class='sidebar'><p>{words}</p></div>": [words],
+        f"<ul><li class='share'>Gone<li>{words}<li>Two</ul>": [words, "Two"],
+        f"<table><tr><td class=ad>Gone<td>{words}<tr><td>Two</table>": [words, "Two"],
+        f"<p class=ad>Gone<div>{words}</div>": [words],
+        f"<article><header><h1>Title</h1></header><p>{words}<script>x()</script> More<footer>Gone</footer></article>": ["Title", f"{words} More"],
+        f"<article>{words}</article><div id='comments'><p>{'Gone. ' * 30}</p></div>": [words],
+        f"<div>{words}</div><div class='site-nav menu-list'>Gone</div><div class='cookie-banner'>Gone</div>": [words],
+        f"<p>{words}</p><article class='comment'>Gone</article>": [words],
+    }
+    assert {html: [line for line, _ in lines_of(html)] for html in pages} == pages
+
+
+def test_pages_are_compared_with_the_nearest_that_is_no_copy(spark):
+    template = "<main><p>Home / {}</p><p>{}</p><p>Contact us</p></main>"
+    texts = {i: f"This is what only page {i // 4} of the site has to say, and no other one." for i in range(12)}
+    pages = [(i, f"http://a.example/{i:02d}", template.format("Home", text)) for i, text in texts.items()]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    assert {r["page_id"]: r["text"] for r in page_texts(table).collect()} == texts
+
+
 def _labelled(spark):
     """Ordinary sentences of made-up words; toxic ones carry inflected insults."""
     draw = random.Random(8)
