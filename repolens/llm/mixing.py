@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.workspace import Workspace
+from repolens.llm.workspace import Workspace, free_name
 
 MOST_PASSES = 3
 #: Files over which a shard is spread, each a random part of it.
@@ -199,17 +199,21 @@ def placed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:
     Each row is drawn for itself, also if it has no doc_id or equals another.
     """
     # Written first, so that every later step sees the same numbers.
+    row = free_name(docs, "row")
     numbered = Workspace(docs.sparkSession).keep(
-        docs.withColumn("_row", F.monotonically_increasing_id()), "numbered"
+        docs.withColumn(row, F.monotonically_increasing_id()), "numbered"
     )
     taken = (
-        mix_plan(numbered, size, seed=seed, row="_row", **settings)
-        .select("_row", "size", F.explode("draws").alias("draw"))
+        mix_plan(numbered, size, seed=seed, row=row, **settings)
+        .select(F.col(row).alias("drawn"), "size", F.explode("draws").alias("draw"))
         .where("2 * draw.taken >= size")
-        .select("_row", F.col("draw.shard").alias("mix_shard"), F.col("draw.pass").alias("_pass"))
+        .select("drawn", F.col("draw.shard").alias("shard"), F.col("draw.pass").alias("pass"))
+    )
+    drawn = numbered.alias("docs").join(taken.alias("taken"), F.col(f"docs.{row}") == F.col("taken.drawn"))
+    place = F.xxhash64("taken.drawn", "taken.pass", F.lit(seed))
+    return drawn.select(
+        *(F.col(f"docs.`{c}`") for c in docs.columns), F.col("taken.shard").alias(ORDER[0]), place.alias(ORDER[1])
     )
-    place = F.xxhash64("_row", "_pass", F.lit(seed))
-    return numbered.join(taken, "_row").withColumn("mix_place", place).select(*docs.columns, *ORDER)
 
 
 def mixed(docs: DataFrame, size: str, seed: int = 29, **settings) -> DataFrame:

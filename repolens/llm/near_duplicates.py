@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.graph import components
 from repolens.llm.shingles import coefficients, shingle_set, signature
-from repolens.llm.workspace import Workspace
+from repolens.llm.workspace import Workspace, free_name
 
 BATCH = 32
 TILE_SHINGLES = 2_000_000
@@ -230,6 +230,15 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each group is kept."""
-    gone = near_duplicates(docs, **settings).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay when one row of each group is kept.
+
+    Rows count as documents of their own, also without a doc_id or with one that repeats.
+    """
+    row = free_name(docs, "row")
+    # Written first, so that every later step sees the same numbers.
+    numbered = Workspace(docs.sparkSession).keep(
+        docs.withColumn(row, F.monotonically_increasing_id()), "numbered"
+    )
+    found = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **settings)
+    gone = found.where("not kept").select(F.col("doc_id").alias(row))
+    return numbered.join(gone, row, "left_anti").select(docs.columns)

@@ -35,6 +35,8 @@ DISCOUNT = 0.75
 SAMPLE = 6_000
 #: One in so many texts of the sample sets the scale of scores and is not counted.
 CALIBRATION = 4
+#: Texts of each class that it takes to set that scale; with fewer no text is called toxic.
+LEAST_CALIBRATION = 5
 #: Texts that an expression must occur in to have a probability of its own.
 LEAST_TEXTS = 5
 #: Standard errors by which the models must differ on an expression to count.
@@ -138,7 +140,8 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` has doc_id and toxic (0 or 1) of the documents to learn from;
     rows with a null are ignored. Only texts are scored: texts that are null or
     without words get the score of one that says nothing for either class. If
-    a class has no labelled text, all scores are 0. A column of ``docs`` named
+    a class has too few labelled texts to learn from, about ``LEAST_CALIBRATION``
+    times ``CALIBRATION``, all scores are 0. A column of ``docs`` named
     toxicity is replaced.
     """
     spark = docs.sparkSession
@@ -190,13 +193,22 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     }
     ratios = log_ratios(counts, shared)
 
-    apart = sample.where(held).select("text", "toxic").toPandas()
+    counted = spark.sparkContext.broadcast(ratios)
+
+    def describe(batches):
+        for batch in batches:
+            rows = np.array([features(text, counted.value) for text in batch["text"]]).reshape(-1, 3)
+            yield pd.DataFrame(rows, columns=["mean", "length", "both"]).assign(toxic=batch["toxic"].values)
+
+    # Three numbers for each text, however long it is.
+    apart = sample.where(held).mapInPandas(describe, "mean double, length double, both double, toxic int").toPandas()
     labels = apart["toxic"].to_numpy()
     drawn = np.bincount(labels, minlength=2)
-    weights = np.array([sizes[c] / max(drawn[c], 1) for c in (0, 1)])
-    weights = weights[labels] * len(labels) / max(sum(sizes.values()), 1)
-    rows = np.array([features(text, ratios) for text in apart["text"]]).reshape(-1, 3)
-    slopes = logistic(rows, labels, weights)
+    if min(drawn) < LEAST_CALIBRATION:
+        return docs.select(*own, F.lit(0.0).alias("toxicity"))
+    weights = np.array([sizes[c] / drawn[c] for c in (0, 1)])
+    weights = weights[labels] * len(labels) / sum(sizes.values())
+    slopes = logistic(apart[["mean", "length", "both"]].to_numpy(), labels, weights)
     model = spark.sparkContext.broadcast((ratios, slopes))
 
     def score(batches):

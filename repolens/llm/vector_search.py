@@ -73,22 +73,26 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataF
     Both tables have vec_id and vector, an array of integers. A query is not
     compared with rows of its own id, nor with vectors of another length. Ties
     go to the smaller vec_id; queries with fewer than ``k`` candidates get all.
-    Rows without an id or with a null vector or component take no part.
+    Rows without an id or with a null vector or component take no part. A query
+    that is there twice counts once; the matches of different vectors with one
+    id are ranked together.
     """
     spark = vectors.sparkSession
     valid = "vec_id is not null and vector is not null and not exists(vector, x -> x is null)"
 
     def tiles(df: DataFrame) -> DataFrame:
-        rows = df.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        return rows.mapInPandas(_pack, TILE_COLUMNS)
+        return df.mapInPandas(_pack, TILE_COLUMNS)
+
+    def checked(df: DataFrame) -> DataFrame:
+        return df.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left = (
-        tiles(queries)
+        tiles(checked(queries).distinct())
         .select(*[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors")])
         .withColumn("q_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     )
-    right = tiles(vectors).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    right = tiles(checked(vectors)).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
     pairs = left.join(right, (F.col("q_slot") == F.col("slot")) & (F.col("q_size") == F.col("size")))
     pairs = pairs.select("q_size", "q_ids", "q_vectors", "ids", "vectors")
 

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from repolens.session import checkpoint_root
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Workspace:
     """Writes tables below a fresh folder and rereads them, which cuts lineage.
 

@@ -49,6 +49,12 @@ def test_all_stages_keep_rows_without_an_id_and_repeated_rows(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES:
         docs = work.keep(stage(spark, docs, sf0001), name)
         found = Counter(row["doc_id"] for row in docs.select("doc_id").collect())
+        if name == "near_duplicates":
+            # Of equal rows one stays; the later stages get repeated rows again.
+            assert found[None] > 1 and max(n for doc_id, n in found.items() if doc_id is not None) == 1
+            again = docs.where("doc_id % 5 = 1")
+            found.update(row["doc_id"] for row in again.select("doc_id").collect())
+            docs = docs.union(again)
         assert found[None] > 1 and 2 in found.values(), name
         if name in ("mixing", "tokens"):
             assert found == before, name

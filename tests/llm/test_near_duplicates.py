@@ -71,7 +71,7 @@ def test_missing_ids_and_no_rows(spark):
     )
     found = {(r["doc_id"], r["component_id"], r["kept"]) for r in nd.near_duplicates(docs).collect()}
     assert found == {(None, None, True), (4, 2, False), (2, 2, True)}
-    assert nd.without_near_duplicates(docs).count() == 2
+    assert nd.without_near_duplicates(docs).count() == 1
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -89,3 +89,12 @@ def test_least_matches_prunes_only_improbable_pairs():
     assert nd.least_matches(240, 0.85, 1e-4) > nd.least_matches(32, 0.85, 1e-4)
     rows, bands = nd.banding(0.8, 1e-4)
     assert (1 - 0.8**rows) ** bands <= 1e-4
+
+
+def test_one_of_several_equal_rows_stays_whatever_their_ids(spark):
+    rows = [(i, "one text that is there again", 1) for i in (None, None, 3, 3, 3)]
+    rows += [(3, "quite another text under the same id", 2), (None, None, 3), (None, "", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = nd.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["row"] for r in kept.collect()) == [1, 2, 3, 4]

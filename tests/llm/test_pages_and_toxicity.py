@@ -130,6 +130,13 @@ def test_nothing_is_toxic_without_labels(spark):
     assert without_toxic(docs, labels).count() == 1
 
 
+def test_a_few_labels_make_no_text_toxic(spark):
+    docs = spark.createDataFrame([(i, f"an ordinary text number {i}") for i in range(40)], "doc_id long, text string")
+    for count in (2, 4, 10):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(count)], "doc_id long, toxic int")
+        assert without_toxic(docs, labels).count() == 40
+
+
 def test_pipeline_stages_pass_documents_on(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     docs, before = documents, documents.count()

@@ -95,3 +95,11 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert out.columns == docs.columns
     assert abs(sum(size[r["doc_id"]] for r in out.collect()) - sum(size.values())) <= 150 * len(goal)
     assert mix_plan(docs.limit(0), "words").count() == 0
+
+
+def test_a_query_that_is_there_twice_counts_once(spark):
+    rows = [(i, [i, 1]) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    queries = vectors.where("vec_id = 4")
+    found = vs.nearest_vectors(queries.union(queries), vectors).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(i + 1, v, 4 * v + 1) for i, v in enumerate([8, 7, 6, 5, 3])]
