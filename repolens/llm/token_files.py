@@ -28,8 +28,8 @@ from repolens.llm.word_memory import WordMemory
 BLOCK_TOKENS = 1 << 19
 #: Words that are encoded together.
 JOINED_WORDS = 1000
-#: Characters of the texts whose different words are looked up together.
-ENCODED_CHARACTERS = 1 << 23
+#: Bytes of the texts whose different words are looked up together.
+ENCODED_BYTES = 3 << 21
 #: Characters that can end a word and are no letters, digits or parts of a special token's name.
 MARKS = b"!#$%&*+,-./:;=?@^_~()[]{}"
 BLOCK_COLUMNS = (
@@ -46,19 +46,19 @@ def _tokenizer(tokenizer_json: str):
     return Tokenizer.from_str(tokenizer_json)
 
 
-def slices(texts: list[str | None], size: int) -> Iterator[slice]:
-    """Slices of a list, each of texts with about ``size`` characters or of a single longer one."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        if i > start and held + len(text or "") > size:
-            yield slice(start, i)
-            start, held = i, 0
-        held += len(text or "")
-    yield slice(start, len(texts))
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Slices of texts of about ``size`` bytes, or of a single longer one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield slice(start, end)
+        start = end
 
 
 def encoder(tokenizer_json: str, end_id: int):
-    """A function from texts to id arrays, each with ``end_id`` appended.
+    """A function from an array of texts to their id arrays, each with ``end_id`` appended.
 
     The tokenizer must drop white space and encode each run of letters and each
     run of punctuation on its own. So the ids of words can be remembered, and
@@ -102,8 +102,9 @@ def encoder(tokenizer_json: str, end_id: int):
 
     memory = WordMemory.shared(("ids", tokenizer_json), lambda: WordMemory(ids_of, halves))
 
-    def encode(texts: list[str | None]) -> list[np.ndarray]:
-        plain = pa.array([text or "" for text in texts], pa.large_string())
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        # Copied, as not every string function is right on a slice of a longer array.
+        plain = pa.array([text or "" for text in texts.to_pylist()], pa.large_string())
         if ignores_case:
             # A special token's name counts only as it is written.
             plain = pc.if_else(pc.match_substring(plain, "<"), plain, pc.ascii_lower(plain))
@@ -113,12 +114,13 @@ def encoder(tokenizer_json: str, end_id: int):
         # Every text is a row of numbers into ids, with that of the end behind it.
         behind = np.cumsum(words.value_lengths().to_numpy())
         order = np.insert(each.indices.to_numpy(), behind, len(ids) - 1)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // kind().itemsize
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // kind().itemsize
         starts = np.cumsum(sizes) - sizes
+        del plain, each
         taken = sizes[order]
-        before = np.cumsum(taken) - taken
-        index = np.int32 if taken.sum() < 1 << 31 else np.int64
-        places = np.repeat((starts[order] - before).astype(index), taken)
+        index = np.int32 if taken.sum(dtype=np.int64) < 1 << 31 else np.int64
+        before = np.cumsum(taken, dtype=index) - taken
+        places = np.repeat(starts.astype(index)[order] - before, taken)
         places += np.arange(len(places), dtype=index)
         found = np.frombuffer(b"".join(ids), kind)[places]
         return np.split(found, before[behind + np.arange(len(texts))][:-1] + 1)
@@ -146,30 +148,30 @@ def write_tokens(
         encode = encoder(tokenizer_json, end_id)
         doc_ids, parts, size = [], [], 0
 
-        def full() -> pd.DataFrame:
+        def full() -> pa.RecordBatch:
             ids = np.concatenate(parts)
             width = bits if ids.dtype == np.uint32 else 16
-            row = (
-                part,
-                block,
-                len(ids),
-                doc_ids,
-                [len(x) for x in parts],
-                WaveletMatrix.build(ids, width).to_bytes(),
-            )
-            names = ["part", "block", "n_tokens", "doc_ids", "lengths", "ids"]
-            return pd.DataFrame([row], columns=names)
+            row = {
+                "part": pa.array([part], pa.int32()),
+                "block": pa.array([block], pa.int32()),
+                "n_tokens": [len(ids)],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "lengths": [[len(x) for x in parts]],
+                "ids": [WaveletMatrix.build(ids, width).to_bytes()],
+            }
+            return pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
-            keys = [None if pd.isna(x) else int(x) for x in batch["doc_id"]]
-            texts = batch["text"].tolist()
-            for some in slices(texts, ENCODED_CHARACTERS):
-                for doc_id, ids in zip(keys[some], encode(texts[some]), strict=True):
+            keys, texts = batch.column(0).to_pylist(), batch.column(1)
+            for some in slices(texts, ENCODED_BYTES):
+                encoded = encode(texts[some])
+                for doc_id, ids in zip(keys[some], encoded, strict=True):
                     if size and size + len(ids) > BLOCK_TOKENS:
                         yield full()
                         doc_ids, parts, size, block = [], [], 0, block + 1
                     doc_ids.append(doc_id)
-                    parts.append(ids)
+                    # A view would keep the ids of all texts encoded with this one.
+                    parts.append(ids.copy())
                     size += len(ids)
         if size:
             yield full()
@@ -182,7 +184,7 @@ def write_tokens(
         .sortWithinPartitions(*order, "text")
         .select("doc_id", "text")
     )
-    blocks = ordered.mapInPandas(pack, BLOCK_COLUMNS)
+    blocks = ordered.mapInArrow(pack, BLOCK_COLUMNS)
     blocks.write.option("compression", "zstd").parquet(path)
 
 

@@ -25,7 +25,7 @@ class WordMemory:
         self,
         compute: Callable[[list[bytes]], list],
         halves: Callable[[bytes], tuple[bytes, bytes]] | None = None,
-        most_bytes: int = 180_000_000,
+        most_bytes: int = 110_000_000,
     ) -> None:
         self._compute, self._halves, self._most = compute, halves, most_bytes // 2
         self._known, self._older, self._bytes = {}, {}, 0

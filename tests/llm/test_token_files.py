@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from repolens.llm import token_files
@@ -66,3 +67,13 @@ def test_no_documents_give_no_tokens(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, f"{scratch}/t", tokenizer_json())
     assert token_files.read_tokens(spark, f"{scratch}/t").count() == 0
+
+
+def test_long_batches_are_encoded_slice_by_slice():
+    texts = [None, "", *(f"Wörter {i} Naïve{i % 7}, don't!" * (i % 5) for i in range(200)), "ein Ende."]
+    encode = token_files.encoder(tokenizer_json(), 1)
+    tokenizer = token_files._tokenizer(tokenizer_json())
+    column = pa.array(texts)
+    for size in (1, 100, 5_000, 1 << 30):
+        found = [ids.tolist() for some in token_files.slices(column, size) for ids in encode(column[some])]
+        assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
