@@ -239,3 +239,44 @@ SELECT file_path, file_name AS repository_id,
        count_if(ends_with(regexp_extract(line, '[^ \t\n\x0B\f\r]*$'), '.cs')) AS file_count
 FROM listing_lines GROUP BY file_path, file_name
 """
+
+FILE_NAME_SEARCH_INDEX_SQL = ENTRIES_CTE + """
+, named AS (
+  SELECT DISTINCT regexp_extract(entry_path, '[^/]*$') AS name, repository_id FROM entries
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY repository_id) - 1 AS place,
+         count(*) OVER (PARTITION BY name) AS repositories
+  FROM named WHERE name <> ''
+)
+SELECT name, place // 64 + 1 AS block_no, list(repository_id ORDER BY repository_id) AS repository_ids, repositories
+FROM placed GROUP BY name, place // 64, repositories
+"""
+
+MODULE_SOURCE_FILES_SQL = ENTRIES_CTE + r"""
+, paths AS (
+  SELECT DISTINCT file_path, regexp_replace(entry_path, '^\./', '') AS path FROM entries
+),
+placed AS (
+  SELECT file_path, path, regexp_extract(path, '[^/]*$') AS name,
+         regexp_replace(path, '(^|/)[^/]*$', '') AS folder
+  FROM paths
+),
+modules AS (
+  SELECT DISTINCT file_path, folder AS module FROM placed
+  WHERE lower(translate(name, '{fold_from}', 'iisk')) IN (SELECT lower(marker) FROM marker_files)
+),
+sources AS (
+  SELECT file_path, path, folder FROM placed
+  WHERE EXISTS (SELECT 1 FROM language_extensions WHERE ends_with(path, suffix))
+),
+owned AS (
+  SELECT s.file_path, path, max_by(module, length(module)) AS module
+  FROM sources s JOIN modules m ON s.file_path = m.file_path
+    AND (module = '' OR folder = module OR starts_with(folder, module || '/'))
+  GROUP BY s.file_path, path
+)
+SELECT m.file_path, m.module, count(path) AS source_files
+FROM modules m LEFT JOIN owned o ON m.file_path = o.file_path AND m.module = o.module
+GROUP BY m.file_path, m.module
+""".replace("{fold_from}", FOLD_FROM)

@@ -175,3 +175,38 @@ FROM (
          bool_or(closes) AS closed, min(opened_line_no) AS opened_line_no
   FROM scan WHERE opens OR ib GROUP BY file_path, block_no)
 """
+
+# Lines with the time they begin with, null without a valid one.
+TIMED_CTE = r"""
+WITH timed AS (
+  SELECT *, CASE WHEN regexp_matches(line, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}')
+                 THEN try_cast(substr(line, 1, 23) AS TIMESTAMP) END AS seen_at
+  FROM analysis_log_lines WHERE line IS NOT NULL
+)
+"""
+
+LOG_MESSAGE_PATTERNS_SQL = TIMED_CTE + """
+SELECT regexp_replace(substr(line, 25), '[^ ]*[0-9/][^ ]*', '*', 'g') AS pattern, count(*) AS lines,
+       count(DISTINCT file_path) AS files, min(seen_at) AS first_seen, max(seen_at) AS last_seen
+FROM timed WHERE seen_at IS NOT NULL GROUP BY pattern
+"""
+
+ANALYSIS_CRASH_CAUSES_SQL = SCAN_TEMPLATE.replace(
+    "{where}", "WHERE contains(line, '[INFO] rule:') OR starts_with(line, chr(9) || 'at ')"
+) + TIMED_CTE.replace("WITH timed", ", timed") + """
+, followed AS (
+  SELECT file_path, file_name, line_no, line,
+         lag(seen_at) OVER in_file AS time_before, lag(line) OVER in_file AS before
+  FROM (SELECT DISTINCT * FROM timed) WINDOW in_file AS (PARTITION BY file_path ORDER BY line_no)
+),
+crashes AS (
+  SELECT file_path, file_name, line_no, substr(before, 25) AS message,
+         split_part(substr(line, 5), '(', 1) AS frame
+  FROM followed WHERE time_before IS NOT NULL AND starts_with(line, chr(9) || 'at ')
+),
+running AS (SELECT file_path, line_no, min(rule) AS rule FROM scan WHERE opens OR ib GROUP BY file_path, line_no)
+SELECT message, frame, count(*) AS crashes, count(DISTINCT file_name) AS projects,
+       coalesce(list(DISTINCT rule ORDER BY rule) FILTER (WHERE rule IS NOT NULL), []) AS rules
+FROM crashes LEFT JOIN running USING (file_path, line_no)
+GROUP BY message, frame
+"""

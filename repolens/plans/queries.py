@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repolens.operators import listings as OP
 from repolens.plans import crawl_jobs as CJ
+from repolens.plans import listing_families as LF
 from repolens.plans import listing_jobs as LJ
 from repolens.plans import log_jobs as GJ
+from repolens.plans import message_jobs as MJ
+from repolens.plans import module_jobs, name_index, rule_cover
 from repolens.sources.tables import Tables
+from repolens.workspace import Workspace
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -170,6 +174,18 @@ def match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LJ.match_files(_t(spark, tables_dir).source_files)
 
 
+def module_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return module_jobs.module_source_files(t.listing_lines, t.marker_files, t.language_extensions)
+
+
+def file_name_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of all file names, written to the shared folder and read back."""
+    path = f"{Workspace(spark).root}/file-names"
+    name_index.write_file_name_index(_t(spark, tables_dir).listing_lines, path)
+    return name_index.read_file_name_index(spark, path)
+
+
 # --- logs ------------------------------------------------------------------------
 
 
@@ -261,6 +277,18 @@ def log_files_to_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GJ.log_files_to_reload(t.analysis_log_lines, t.line_arrivals, t.source_files)
 
 
+def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MJ.log_message_patterns(_t(spark, tables_dir).analysis_log_lines)
+
+
+def analysis_crash_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MJ.analysis_crash_causes(_t(spark, tables_dir).analysis_log_lines)
+
+
+def rule_covering_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_cover.rule_covering_projects(rule_log_stats(spark, tables_dir))
+
+
 # --- listings crawled again --------------------------------------------------------
 
 
@@ -285,6 +313,16 @@ def refresh_build_system_index(spark: SparkSession, tables_dir: str) -> DataFram
     return CJ.indexed_repositories(CJ.refreshed_index(first, again))
 
 
+def listing_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return LF.listing_families(t.listing_lines.unionByName(t.recrawled_listing_lines))
+
+
+def select_analysis_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return LF.select_analysis_batch(t.listing_lines.unionByName(t.recrawled_listing_lines), t.language_extensions)
+
+
 # --- single operators over the tables ---------------------------------------------
 
 
