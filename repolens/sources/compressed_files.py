@@ -129,33 +129,59 @@ def _line_batches(lines: Iterator[tuple[str, int, bytes]]) -> Iterator[pa.Record
         yield packed(held)
 
 
+def _unpacked_lines(unpacker: Unpacker, parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The lines of one file, up to its end or first damage."""
+    rest = []
+    for text in unpacker.texts(parts):
+        # Only a line feed surely ends a line here: a carriage return may have one behind it.
+        text, feed, after = text.rpartition(b"\n")
+        if feed:
+            yield from b"".join((*rest, text, feed)).splitlines()
+            rest = []
+        rest.append(after)
+    yield from b"".join(rest).splitlines()
+    for _ in parts:
+        pass
+
+
 def unpacked_lines(spark: SparkSession, glob: str, extension: str) -> DataFrame:
     """Lines (path, line_no, value) of compressed files, each up to its end or first damage."""
 
-    def lines_of(path, parts):
-        number, rest = 0, b""
-        for text in Unpacker(STREAMS[extension]).texts(parts):
-            # Only a line feed surely ends a line here: a carriage return may have one behind it.
-            text, feed, after = text.rpartition(b"\n")
-            if not feed:
-                rest += after
-                continue
-            for line in (rest + text + feed).splitlines():
-                yield path, number, line
-                number += 1
-            rest = after
-        for line in rest.splitlines():
-            yield path, number, line
-            number += 1
-        for _ in parts:
-            pass
-
     def unpack(batches):
-        yield from _line_batches(line for path, parts in _files(batches) for line in lines_of(path, parts))
+        yield from _line_batches(
+            (path, number, line)
+            for path, parts in _files(batches)
+            for number, line in enumerate(_unpacked_lines(Unpacker(STREAMS[extension]), parts))
+        )
 
     return stored_bytes(spark, glob, extension).mapInArrow(unpack, "path string, line_no long, value binary")
 
 
+def line_counts(spark: SparkSession, glob: str, extension: str, suffix: str) -> DataFrame:
+    """Per compressed file (path), whether it is ``complete``, its ``lines``, and those ending with ``suffix``.
+
+    Both numbers are null for a file that can't be read to its end. One pass
+    reads, checks and counts a file; none of its text is kept or shuffled. Spark
+    passes over files of no bytes at all, so they have no row.
+    """
+    ending = suffix.encode()
+
+    def count(batches):
+        for path, parts in _files(batches):
+            unpacker, lines, hits = Unpacker(STREAMS[extension]), 0, 0
+            for line in _unpacked_lines(unpacker, parts):
+                lines += 1
+                hits += line.endswith(ending)
+            found = [lines], [hits]
+            if not unpacker.whole:
+                found = [None], [None]
+            columns = [pa.array([path]), pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "lines", "hits"])
+
+    counts = stored_bytes(spark, glob, extension).mapInArrow(count, "path string, lines long, hits long")
+    return counts.select("path", F.col("lines").isNotNull().alias("complete"), "lines", "hits")
+
+
 def _bits(data: bytes, at: int, count: int) -> int:
     """``count`` bits of ``data`` from bit ``at`` on, as a number."""
     end = at + count

@@ -155,3 +155,17 @@ def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
     pieces = F.when(F.length("value") > 0, F.split(body, r"\r\n|\r|\n", -1))
     lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(pieces).alias("line_no", "value"))
     return _with_file(functools.reduce(DataFrame.union, [*parts, lines]))
+
+
+def check_compressed_files(spark: SparkSession, glob: str, suffix: str) -> DataFrame:
+    """Which compressed files are whole, with their lines and their entries ending with ``suffix``.
+
+    Columns ``file_path, complete, lines, file_count``; both numbers are null for
+    a damaged file, which stops no other. Files are gzip, deflate or bzip2, of any
+    size. ``suffix`` has no white space, so it ends a line exactly when it ends
+    the line's last token.
+    """
+    counts = [compressed_files.line_counts(spark, glob, f".{extension}", suffix) for extension in STREAMED]
+    return functools.reduce(DataFrame.union, counts).select(
+        _decoded_path(F.col("path")).alias("file_path"), "complete", "lines", F.col("hits").alias("file_count")
+    )

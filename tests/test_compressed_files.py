@@ -100,12 +100,16 @@ def test_bzip2_lines_do_not_depend_on_the_number_of_tasks(spark, logs, partition
 
 
 def test_blocks_of_one_file_are_unpacked_by_many_tasks(spark, logs):
-    # This file is small enough for Spark to put all its blocks into one task.
+    # This file is small enough for Spark to put all its blocks into one task, and few tasks
+    # may share blocks by chance, as the file's path decides.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
     try:
         lines = CF.bzip2_lines(spark, f"{logs[0]}/whole.bz2")
         assert lines.select(F.spark_partition_id()).distinct().count() > 3
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -119,3 +123,19 @@ def test_lines_of_whole_files_only(spark, logs, tmp_path):
     (tmp_path / "cut.gz").write_bytes(gzip.compress(text.encode())[:-9])
     rows = TF.read_whole_files(spark, f"{tmp_path}/*").orderBy("file_name", "line_no").collect()
     assert [r["line"] for r in rows] == text.split("\r\n") + ["x", "y", "", "z"]
+
+
+def test_every_compressed_file_is_checked_and_counted(spark, logs, tmp_path):
+    root, expected = logs
+    rows = TF.check_compressed_files(spark, f"{root}/*", "7").collect()
+    found = {r["file_path"].rsplit("/", 1)[-1]: (r["complete"], r["lines"], r["file_count"]) for r in rows}
+    assert found == {
+        name: (False, None, None) if "damaged" in name else (True, len(lines), sum(x.endswith("7") for x in lines))
+        for name, lines in expected.items()
+    }
+    (tmp_path / "a b.gz").write_bytes(gzip.compress(b"x.cs\ry.cs\r\n\nz.cs \n.CS\nsrc/z.cs"))
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(b"a.cs")[:-1])
+    (tmp_path / "no bytes.gz").write_bytes(b"")
+    (tmp_path / "plain.txt").write_bytes(b"a.cs")
+    rows = TF.check_compressed_files(spark, f"{tmp_path}/*", ".cs").orderBy("file_path").collect()
+    assert [tuple(r)[1:] for r in rows] == [(True, 6, 3), (False, None, None)]
