@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.workspace import Workspace, free_name
+from repolens.workspace import Workspace, free_name
 
 MOST_PASSES = 3
 #: Files over which a shard is spread, each a random part of it.

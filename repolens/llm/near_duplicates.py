@@ -21,9 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.graph import components
 from repolens.llm.shingles import coefficients, shingle_set, signature
-from repolens.llm.workspace import Workspace, free_name
+from repolens.operators.graph import components
+from repolens.workspace import Workspace, free_name
 
 BATCH = 32
 TILE_SHINGLES = 2_000_000
