@@ -1,8 +1,9 @@
 """Exact nearest vectors by inner product, as products of tiles.
 
-Queries and candidates are packed into tiles of bounded size. Each pair of
-tiles is one matrix product of which only the best few columns of each row are
-kept; these lists are merged within a task first and then between tasks.
+The candidates are dealt out to tasks, and the queries go to all of them. A task
+holds its share of the candidates while the queries pass by. Each product of two
+tiles is reduced to the best few columns of each row at once; the tasks' lists
+are merged in the end.
 """
 
 from __future__ import annotations
@@ -13,25 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE = 4096
+#: Most bytes of vectors in a row, as Spark hands over thousands of rows at once.
+PACK_BYTES = 1 << 13
 NONE = -(1 << 63) + 1
-TILE_COLUMNS = "size int, ids binary, vectors binary"
+PACK_COLUMNS = "size int, ids binary, vectors binary"
 
 
 def _pack(batches):
-    """Tiles of vectors of one length, with ids and components as raw integers."""
+    """Vectors of one length, some to a row, with ids and components as raw integers."""
     for batch in batches:
         lengths = batch["vector"].map(len)
         for size, rows in batch.groupby(lengths):
-            for at in range(0, len(rows), TILE):
-                part = rows.iloc[at : at + TILE]
-                ids = part["vec_id"].to_numpy(np.int64).tobytes()
-                vectors = np.stack(part["vector"].tolist()).astype(np.int64).tobytes()
-                yield pd.DataFrame({"size": [size], "ids": [ids], "vectors": [vectors]})
+            step = max(1, PACK_BYTES // (8 * max(size, 1)))
+            ids = rows["vec_id"].to_numpy(np.int64)
+            vectors = np.stack(rows["vector"].tolist()).astype(np.int64)
+            parts = [slice(at, at + step) for at in range(0, len(rows), step)]
+            packed = {"ids": [ids[part].tobytes() for part in parts], "vectors": [vectors[part].tobytes() for part in parts]}
+            yield pd.DataFrame({"size": size, **packed})
 
 
-def _unpack(size: int, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(vectors, np.int64).reshape(len(ids), size)
+def _tiles(size: int, rows: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of packed rows, at most ``TILE`` at a time."""
+    ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+    vectors = np.frombuffer(b"".join(rows["vectors"]), np.int64).reshape(len(ids), size)
+    return [(ids[at : at + TILE], vectors[at : at + TILE]) for at in range(0, len(ids), TILE)]
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,45 +86,43 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataF
     spark = vectors.sparkSession
     valid = "vec_id is not null and vector is not null and not exists(vector, x -> x is null)"
 
-    def tiles(df: DataFrame) -> DataFrame:
-        return df.mapInPandas(_pack, TILE_COLUMNS)
+    def packed(df: DataFrame, asked: bool) -> DataFrame:
+        return df.mapInPandas(_pack, PACK_COLUMNS).withColumn("asked", F.lit(asked))
 
     def checked(df: DataFrame) -> DataFrame:
         return df.where(valid).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left = (
-        tiles(checked(queries).distinct())
-        .select(*[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors")])
-        .withColumn("q_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    )
-    right = tiles(checked(vectors)).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    pairs = left.join(right, (F.col("q_slot") == F.col("slot")) & (F.col("q_size") == F.col("size")))
-    pairs = pairs.select("q_size", "q_ids", "q_vectors", "ids", "vectors")
+    every_slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
+    left = packed(checked(queries).distinct(), True).withColumn("slot", every_slot)
+    right = packed(checked(vectors), False).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    # The candidates of a slot come before the queries.
+    dealt = right.union(left).repartition(slots, "slot").sortWithinPartitions("slot", "asked")
 
     def multiply(batches):
-        tops: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        current = None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                asked, a = _unpack(row.q_size, row.q_ids, row.q_vectors)
-                ids, b = _unpack(row.q_size, row.ids, row.vectors)
-                found = best_of_tile(asked, a, ids, b, k)
-                if row.q_ids in tops:
-                    old = tops[row.q_ids]
-                    merged = [np.concatenate(x, axis=1) for x in zip(old, found, strict=True)]
-                    found = best(*merged, k)
-                tops[row.q_ids] = found
-        for asked, (ids, scores) in tops.items():
-            frame = pd.DataFrame(
-                {
-                    "query_id": np.repeat(np.frombuffer(asked, np.int64), ids.shape[1]),
-                    "vec_id": ids.ravel(),
-                    "score": scores.ravel(),
-                }
-            )
-            yield frame[frame["score"] > NONE]
-
-    found = pairs.mapInPandas(multiply, "query_id long, vec_id long, score long")
+            for (slot, asked, size), rows in batch.groupby(["slot", "asked", "size"]):
+                if slot != current:
+                    held, current = {}, slot
+                if not asked:
+                    held.setdefault(size, []).extend(_tiles(size, rows))
+                    continue
+                for query_ids, a in _tiles(size, rows):
+                    found = None
+                    for ids, b in held.get(size, []):
+                        new = best_of_tile(query_ids, a, ids, b, k)
+                        if found:
+                            new = best(*[np.concatenate(x, axis=1) for x in zip(found, new, strict=True)], k)
+                        found = new
+                    if found:
+                        ids, scores = found
+                        matches = {"vec_id": ids.ravel(), "score": scores.ravel()}
+                        frame = pd.DataFrame({"query_id": np.repeat(query_ids, ids.shape[1]), **matches})
+                        yield frame[frame["score"] > NONE]
+
+    found = dealt.mapInPandas(multiply, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))

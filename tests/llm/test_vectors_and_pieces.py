@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from repolens.llm import vector_search as vs
 from repolens.llm.mixing import mix_plan, mixed, split_quotas, targets
@@ -103,3 +104,10 @@ def test_a_query_that_is_there_twice_counts_once(spark):
     queries = vectors.where("vec_id = 4")
     found = vs.nearest_vectors(queries.union(queries), vectors).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(i + 1, v, 4 * v + 1) for i, v in enumerate([8, 7, 6, 5, 3])]
+
+
+def test_rows_of_packed_vectors_stay_small():
+    table = pd.DataFrame({"vec_id": range(5000), "vector": [np.full(64, i) for i in range(5000)]})
+    packed = pd.concat(vs._pack([table]))
+    assert packed["vectors"].map(len).max() <= 1 << 13
+    assert b"".join(packed["ids"]) == np.arange(5000).tobytes()
