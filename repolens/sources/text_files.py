@@ -10,7 +10,8 @@ pass; its values have gaps.
 
 Spark's own file handling applies: names starting with '_' or '.' are
 skipped, '.zip' archives are not decompressed, and a glob matching nothing
-fails with PATH_NOT_FOUND.
+fails with PATH_NOT_FOUND. A glob may match folders, whose files are then read.
+For very many files that is much faster than one that matches each file.
 """
 
 from __future__ import annotations
