@@ -139,3 +139,12 @@ def test_every_compressed_file_is_checked_and_counted(spark, logs, tmp_path):
     (tmp_path / "plain.txt").write_bytes(b"a.cs")
     rows = TF.check_compressed_files(spark, f"{tmp_path}/*", ".cs").orderBy("file_path").collect()
     assert [tuple(r)[1:] for r in rows] == [(True, 6, 3), (False, None, None)]
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.bz2").write_bytes(bz2.compress(b"a.cs\n" * i))
+    parts = CF.stored_bytes(spark, f"{tmp_path}/*", ".bz2")
+    assert parts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    found = TF.check_compressed_files(spark, f"{tmp_path}/*", ".cs")
+    assert sorted(r.lines for r in found.where("complete and lines = file_count").collect()) == list(range(600))
