@@ -1,11 +1,11 @@
 """Readers for raw listing and log text files.
 
 Each reader takes a path glob and returns one row per line with the file's
-full path and base name beside it. Plain files are split across tasks by
-Spark's text source, and the blocks of a bzip2 file are dealt out to tasks;
-other compressed files are read by one task each, line by line. Nothing passes
-through the driver. ``line_no`` rises along each file,
-across its splits, so it orders a file's lines without a global numbering
+full path and base name beside it. Small plain files are read whole, many by
+each task. Larger ones are split across tasks by Spark's text source, and the
+blocks of a bzip2 file are dealt out to tasks; other compressed files are read by
+one task each, line by line. No text passes through the driver. ``line_no`` rises
+along each file, across its splits, so it orders a file's lines without a global numbering
 pass; its values have gaps.
 
 Spark's own file handling applies: names starting with '_' or '.' are
@@ -68,6 +68,9 @@ def _reader(spark: SparkSession, tolerant: bool):
 STREAMED = "gz", "deflate", "bz2"
 READ_AT_ONCE = "lz4", "snappy", "zst"
 
+#: Spark has files read in pieces of this size. If reading a smaller one fails, no line of it is known.
+SMALL_BYTES = 1 << 16
+
 # Row numbers count within a task, in the lower 33 bits of Spark's row id. The
 # byte at which a split starts, shifted, ranks the splits of a file above them.
 _ROW_BITS = 33
@@ -97,18 +100,36 @@ def _named(*extensions: str) -> Column:
     return F.rlike("_metadata.file_name", F.lit(rf"\.({'|'.join(extensions)})$"))
 
 
-def _as_text(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("value", F.col("value").cast("string"))
+def _small() -> Column:
+    """Whether a file is plain and small enough to be read at once."""
+    return (F.col("_metadata.file_size") <= SMALL_BYTES) & ~_named(*STREAMED, *READ_AT_ONCE)
+
+
+def _pieces(content: Column) -> Column:
+    """The lines of the stored bytes of a plain file, each ended by LF, CRLF or CR."""
+    start = F.when(F.startswith(content, F.lit(compressed_files.BYTE_ORDER_MARK)), 4).otherwise(1)
+    single = F.endswith(content, F.lit(b"\n")) | F.endswith(content, F.lit(b"\r"))
+    ending = F.when(F.endswith(content, F.lit(b"\r\n")), 2).when(single, 1).otherwise(0)
+    text = content.substr(start, F.octet_length(content) - ending - start + 1).cast("string")
+    return F.split(text, r"\r\n|\r|\n", -1)
 
 
-def _tolerant_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """Text rows of all files, each up to its first damage.
+def _small_file_lines(files: DataFrame) -> DataFrame:
+    """Lines of the small plain files among binary ``files``, with their file.
 
-    A task that meets damage leaves its split, but others would go on behind it.
-    Of the compressed formats only bzip2 is split, so its blocks are read apart.
+    The text source takes some milliseconds to open a file, however small it is.
     """
-    others = _numbered(_reader(spark, True).text(glob).where(~_named("bz2")))
-    return others.union(_as_text(compressed_files.bzip2_lines(spark, glob)))
+    path = F.col("_metadata.file_path")
+    lines = files.where(_small() & (F.col("_metadata.file_size") > 0)).select(
+        _decoded_path(path).alias("file_path"),
+        _base_name(path).alias("file_name"),
+        F.posexplode(_pieces(F.col("content"))).alias("line_no", "line"),
+    )
+    return lines.select("file_path", "file_name", F.col("line_no").cast("long"), F.make_valid_utf8("line").alias("line"))
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("value", F.col("value").cast("string"))
 
 
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
@@ -124,7 +145,16 @@ def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> Da
     the error and the job goes on; a missing file is skipped.
     """
     _reject_zip(glob)
-    return _with_file(_tolerant_lines(spark, glob) if tolerant else _numbered(_reader(spark, False).text(glob)))
+    files = _reader(spark, tolerant).format("binaryFile").load(glob)
+    larger = _reader(spark, tolerant).text(glob).where(~_small())
+    if tolerant:
+        # A task that meets damage leaves its split, but others would go on behind it.
+        # Of the compressed formats only bzip2 is split, so its blocks are read apart.
+        blocks = _as_text(compressed_files.bzip2_lines(spark, glob))
+        lines = _numbered(larger.where(~_named("bz2"))).union(blocks)
+    else:
+        lines = _numbered(larger)
+    return _with_file(lines).union(_small_file_lines(files))
 
 
 def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:

@@ -113,6 +113,26 @@ def test_tolerant_read_keeps_lines_before_the_error(spark, scratch):
     assert 1 <= counts["broken.gz"] < 5001
 
 
+def test_small_files_are_read_whole_and_give_the_same_lines(spark, scratch):
+    # Texts made up for the test, some of them not valid UTF-8.
+    texts = [b"", b"\n", b"a", b"a\n\nb\r\rc\r\n", b"\r\n", b"\xef\xbb\xbfa\n", b"\xef\xbb\xbf\n\n", b" \xff\xe2\x82\n\xf0\x9f\x98\n"]
+    draw = random.Random(4)
+    texts += [bytes(draw.choices(b"a \n\r\xe2\x82\xac\xf0\x9f\x98\x80\xc3", k=300)) for _ in range(30)]
+    for i, text in enumerate(texts):
+        with open(f"{scratch}/{i:02d} +%.txt", "wb") as f:
+            f.write(text)
+    source = TF._with_file(TF._numbered(spark.read.text(f"{scratch}/*")))
+
+    def rows(lines):
+        return [(r.file_path, r.file_name, r.line) for r in lines.orderBy("file_path", "line_no").collect()]
+
+    for tolerant in (True, False):
+        read = TF.read_file_lines(spark, f"{scratch}/*", tolerant)
+        assert read.schema["line_no"].dataType.typeName() == "long"
+        assert "FileScan binaryFile" in read._jdf.queryExecution().toString()
+        assert rows(read) == rows(source)
+
+
 @pytest.fixture(params=[50_000, 300_000, 1 << 27])
 def split_bytes(spark, request):
     spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
