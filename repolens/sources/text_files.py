@@ -135,7 +135,8 @@ def _as_text(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """All lines of all matching files, as column ``line``, with no file identity."""
     _reject_zip(glob)
-    return spark.read.text(glob).select(F.make_valid_utf8("value").alias("line"))
+    large = spark.read.text(glob).where(~_small()).select(F.make_valid_utf8("value").alias("line"))
+    return large.union(_small_file_lines(spark.read.format("binaryFile").load(glob)).select("line"))
 
 
 def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> DataFrame:

@@ -131,6 +131,9 @@ def test_small_files_are_read_whole_and_give_the_same_lines(spark, scratch):
         assert read.schema["line_no"].dataType.typeName() == "long"
         assert "FileScan binaryFile" in read._jdf.queryExecution().toString()
         assert rows(read) == rows(source)
+    lines = TF.read_lines(spark, f"{scratch}/*")
+    assert "FileScan binaryFile" in lines._jdf.queryExecution().toString()
+    assert bag(lines.collect()) == bag(source.select("line").collect())
 
 
 @pytest.fixture(params=[50_000, 300_000, 1 << 27])
