@@ -148,7 +148,7 @@ def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> Da
     _reject_zip(glob)
     files = _reader(spark, tolerant).format("binaryFile").load(glob)
     larger = _reader(spark, tolerant).text(glob).where(~_small())
-    if tolerant:
+    if tolerant and not files.where(_named("bz2")).select("_metadata.file_name").isEmpty():
         # A task that meets damage leaves its split, but others would go on behind it.
         # Of the compressed formats only bzip2 is split, so its blocks are read apart.
         blocks = _as_text(compressed_files.bzip2_lines(spark, glob))
