@@ -30,12 +30,12 @@ def _base_name(path: Column) -> Column:
     The path is URL-encoded ('%20' for a space) but a literal '+' stays,
     so it is protected before decoding.
     """
-    last = F.substring_index(path, "/", -1)
-    return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
+    return _decoded_path(F.substring_index(path, "/", -1))
 
 
 def _decoded_path(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(path, F.lit("%")), decoded).otherwise(path)
 
 
 def _reject_zip(glob: str) -> None:
@@ -71,6 +71,11 @@ READ_AT_ONCE = "lz4", "snappy", "zst"
 #: Spark has files read in pieces of this size. If reading a smaller one fails, no line of it is known.
 SMALL_BYTES = 1 << 16
 
+#: Spark counts each file as 4 MB more than it has, so this many partitions of small files make a full one.
+MERGED_PARTITIONS = (4 << 20) // SMALL_BYTES
+#: Tasks for each core that are left at least, so that all cores stay busy to the end.
+CORE_TASKS = 4
+
 # Row numbers count within a task, in the lower 33 bits of Spark's row id. The
 # byte at which a split starts, shifted, ranks the splits of a file above them.
 _ROW_BITS = 33
@@ -100,9 +105,23 @@ def _named(*extensions: str) -> Column:
     return F.rlike("_metadata.file_name", F.lit(rf"\.({'|'.join(extensions)})$"))
 
 
+def _short() -> Column:
+    return F.col("_metadata.file_size") <= SMALL_BYTES
+
+
 def _small() -> Column:
     """Whether a file is plain and small enough to be read at once."""
-    return (F.col("_metadata.file_size") <= SMALL_BYTES) & ~_named(*STREAMED, *READ_AT_ONCE)
+    return _short() & ~_named(*STREAMED, *READ_AT_ONCE)
+
+
+def _merged(lines: DataFrame) -> DataFrame:
+    """``lines`` of short files, with many of Spark's partitions in each task.
+
+    Spark puts only a handful of files into a partition, however short they are,
+    and starting a task takes longer than reading those.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(max(CORE_TASKS * cores, lines.rdd.getNumPartitions() // MERGED_PARTITIONS))
 
 
 def _pieces(content: Column) -> Column:
@@ -125,7 +144,9 @@ def _small_file_lines(files: DataFrame) -> DataFrame:
         _base_name(path).alias("file_name"),
         F.posexplode(_pieces(F.col("content"))).alias("line_no", "line"),
     )
-    return lines.select("file_path", "file_name", F.col("line_no").cast("long"), F.make_valid_utf8("line").alias("line"))
+    return _merged(
+        lines.select("file_path", "file_name", F.col("line_no").cast("long"), F.make_valid_utf8("line").alias("line"))
+    )
 
 
 def _as_text(lines: DataFrame) -> DataFrame:
@@ -135,8 +156,10 @@ def _as_text(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """All lines of all matching files, as column ``line``, with no file identity."""
     _reject_zip(glob)
-    large = spark.read.text(glob).where(~_small()).select(F.make_valid_utf8("value").alias("line"))
-    return large.union(_small_file_lines(spark.read.format("binaryFile").load(glob)).select("line"))
+    larger = spark.read.text(glob).where(~_small())
+    lines = larger.where(~_short()).union(_merged(larger.where(_short())))
+    small = _small_file_lines(spark.read.format("binaryFile").load(glob))
+    return lines.select(F.make_valid_utf8("value").alias("line")).union(small.select("line"))
 
 
 def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> DataFrame:
@@ -151,11 +174,12 @@ def read_file_lines(spark: SparkSession, glob: str, tolerant: bool = True) -> Da
     if tolerant and not files.where(_named("bz2")).select("_metadata.file_name").isEmpty():
         # A task that meets damage leaves its split, but others would go on behind it.
         # Of the compressed formats only bzip2 is split, so its blocks are read apart.
-        blocks = _as_text(compressed_files.bzip2_lines(spark, glob))
-        lines = _numbered(larger.where(~_named("bz2"))).union(blocks)
+        blocks = [_as_text(compressed_files.bzip2_lines(spark, glob))]
+        larger = larger.where(~_named("bz2"))
     else:
-        lines = _numbered(larger)
-    return _with_file(lines).union(_small_file_lines(files))
+        blocks = []
+    parts = [_numbered(larger.where(~_short())), _merged(_numbered(larger.where(_short()))), *blocks]
+    return _with_file(functools.reduce(DataFrame.union, parts)).union(_small_file_lines(files))
 
 
 def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:

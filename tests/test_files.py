@@ -143,6 +143,26 @@ def split_bytes(spark, request):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_many_small_files_share_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(16 * cores):
+        _write(f"{scratch}/logs/{i}.log", [f"{i} first", f"{i} last"])
+        _write(f"{scratch}/logs/{i}.log.gz", [f"{i} packed", f"{i} end"], gz=True)
+    # Each file becomes a partition of its own.
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        read = TF.read_file_lines(spark, f"{scratch}/logs")
+        assert read.rdd.getNumPartitions() <= 8 * cores
+        assert TF.read_lines(spark, f"{scratch}/logs").rdd.getNumPartitions() <= 8 * cores
+        files = {}
+        for row in read.orderBy("line_no").collect():
+            files.setdefault(row.file_name, []).append(row.line)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    expected = {f"{i}.log": [f"{i} first", f"{i} last"] for i in range(16 * cores)}
+    assert files == expected | {f"{i}.log.gz": [f"{i} packed", f"{i} end"] for i in range(16 * cores)}
+
+
 def test_nothing_behind_a_damage_is_read_whatever_the_splits(spark, scratch, split_bytes):
     draw = random.Random(5)
     lines = [f"{i} {draw.random()}" for i in range(60_000)]
